@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what some of the ready-made reports return.
+
+Used by the tests to check the Spark jobs against an independent engine.
+Tables are views named after the table files.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
