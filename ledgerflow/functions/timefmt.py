@@ -54,7 +54,7 @@ def clock_text(now: dt.datetime | str | None) -> Column:
     if isinstance(now, str):
         return F.lit(now)
     text = F.date_format(
-        F.convert_timezone(F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz")),
+        F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz")),
         "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     )
     return F.regexp_replace(text, r"\.000000$", "")
