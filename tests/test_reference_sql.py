@@ -1,0 +1,68 @@
+"""The Spark reports against independent DuckDB SQL over the same tables."""
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+import pytest
+
+from conftest import data_dir
+from ledgerflow.plans import daily, daily_sql, topic, topic_sql
+
+TABLES = ["quality_batches", "batch_calendar", "tx_messages", "etl_raw_files"]
+
+CASES = {
+    "batch_counts": (daily_sql.BATCH_COUNTS_SQL, daily.batch_counts),
+    "total_revenue": (daily_sql.TOTAL_REVENUE_SQL, daily.total_revenue),
+    "average_amount": (daily_sql.AVERAGE_AMOUNT_SQL, daily.average_amount),
+    "success_rate": (daily_sql.SUCCESS_RATE_SQL, daily.success_rate),
+    "anomaly_rate": (daily_sql.ANOMALY_RATE_SQL, daily.anomaly_rate),
+    "distinct_invalid_values": (daily_sql.DISTINCT_INVALID_VALUES_SQL, daily.distinct_invalid_values),
+    "daily_method_counts": (daily_sql.DAILY_METHOD_COUNTS_SQL, daily.daily_method_counts),
+    "daily_status_counts": (daily_sql.DAILY_STATUS_COUNTS_SQL, daily.daily_status_counts),
+    "per_user_totals": (daily_sql.PER_USER_TOTALS_SQL, daily.per_user_totals),
+    "top_payment_method": (daily_sql.TOP_PAYMENT_METHOD_SQL, daily.top_payment_method),
+    "quality_report": (daily_sql.QUALITY_REPORT_SQL, daily.quality_report),
+    "route_batches": (daily_sql.ROUTE_BATCHES_SQL, daily.route_batches),
+    "check_min_rows": (daily_sql.CHECK_MIN_ROWS_SQL, daily.check_min_rows),
+    "check_not_null": (daily_sql.CHECK_NOT_NULL_SQL, daily.check_not_null),
+    "list_anomalies": (daily_sql.LIST_ANOMALIES_SQL, daily.list_anomalies),
+    "filter_invalid_rows": (daily_sql.FILTER_INVALID_ROWS_SQL, daily.filter_invalid_rows),
+    "flag_high_value": (daily_sql.FLAG_HIGH_VALUE_SQL, daily.flag_high_value),
+    "add_tax": (daily_sql.ADD_TAX_SQL, daily.add_tax),
+    "offset_coverage": (topic_sql.OFFSET_COVERAGE_SQL, topic.offset_coverage),
+}
+
+
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    return v
+
+
+def duck(data: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data}/{name}.parquet')")
+    cursor = con.execute(sql)
+    columns = [c[0] for c in cursor.description]
+    return columns, [dict(zip(columns, row)) for row in cursor.fetchall()]
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, name, dataset):
+    sql, job = CASES[name]
+    d = data_dir(dataset)
+    columns, want = duck(d, sql)
+    got = job(spark, d)
+    assert got.columns == columns
+    bag = lambda rows: Counter(tuple(_norm(r[c]) for c in columns) for r in rows)
+    actual, expected = bag([r.asDict() for r in got.collect()]), bag(want)
+    assert actual == expected, f"missing {list((expected - actual).items())[:3]} extra {list((actual - expected).items())[:3]}"
