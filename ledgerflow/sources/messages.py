@@ -42,17 +42,21 @@ def decode_value(df: DataFrame, value: str = "value", keep: Sequence[str] = ())
 
     ``keep`` names input columns to carry along in front of the fields.
     Works on batch and streaming DataFrames alike.
+
+    The parse is expanded with ``inline`` (a generator), which later filters
+    cannot be pushed below; otherwise Catalyst would copy the JSON parse into
+    every pushed-down predicate and parse each value several times.
     """
     v = F.col(value)
     parsed = F.when(F.is_valid_utf8(v), F.from_json(v.cast("string"), TRANSACTION))
-    staged = df.select(*keep, v.alias("_value"), parsed.alias("_tx"))
-    montant = F.col("_tx.montant")
+    staged = df.select(*keep, v.alias("_value"), F.inline(F.array(parsed)))
+    montant = F.col("montant")
     special = F.isnan(montant) | (F.abs(montant) == F.lit(float("inf")))
     quoted = F.col("_value").cast("string").rlike(_AMOUNT_AS_TEXT)
     fields = [
         F.when(special & quoted, F.lit(None).cast("double")).otherwise(montant).alias(name)
         if name == "montant"
-        else F.col(f"_tx.{name}").alias(name)
+        else F.col(name)
         for name in TRANSACTION_FIELDS
     ]
     return staged.select(*keep, *fields)

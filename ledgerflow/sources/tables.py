@@ -16,31 +16,50 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """Read one table; with ``schema``, no footer is read to infer it."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the session's cores before per-row parsing.
+
+    A table stored as one unsplittable file scans as a single task, which
+    would leave every JSON parse on one core. When a scan yields fewer
+    partitions than the session has cores, the rows are redistributed
+    round-robin; a large input split into many files is left as it is, so
+    this costs nothing at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*schema.fieldNames())
 
 
 def quality_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed daily batches handed to the quality checks (seven columns)."""
-    return _typed(read_table(spark, data_dir, "quality_batches"), BATCH)
+    return _typed(read_table(spark, data_dir, "quality_batches", BATCH), BATCH)
 
 
 def tx_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records of the payment topic."""
-    return _typed(read_table(spark, data_dir, "tx_messages"), MESSAGE)
+    """Raw records of the payment topic, spread over the cores for decoding."""
+    return spread(_typed(read_table(spark, data_dir, "tx_messages", MESSAGE), MESSAGE))
 
 
 def etl_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily landing files of the ETL flow, one row per file."""
-    return _typed(read_table(spark, data_dir, "etl_raw_files"), LANDING_FILE)
+    """Daily landing files of the ETL flow, one row per file, spread over the cores for parsing."""
+    return spread(_typed(read_table(spark, data_dir, "etl_raw_files", LANDING_FILE), LANDING_FILE))
 
 
 def batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _typed(read_table(spark, data_dir, "batch_calendar"), CALENDAR)
+    return _typed(read_table(spark, data_dir, "batch_calendar", CALENDAR), CALENDAR)
 
 
 def calendar_days(calendar: DataFrame, flow: str) -> DataFrame:
