@@ -22,7 +22,13 @@ from ledgerflow.operators.quality import enforce_gate, failure_names, gate_measu
 from ledgerflow.schemas import BATCH
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources import files as sinks
-from ledgerflow.sources.landing import invalid_landing_files, landing_records
+from ledgerflow.sources.landing import (
+    invalid_landing_files,
+    landing_records,
+    parse_landing_files,
+    records_of,
+    unreadable_of,
+)
 from ledgerflow.sources.tables import batch_calendar, calendar_days, etl_raw_files, quality_batches
 
 # Processing time used by the ready-made jobs, so their output is repeatable.
@@ -47,7 +53,9 @@ def run_etl(
 
     Writes ``{out_dir}/clean`` (CSV, header, partitioned by ``ds``),
     ``{out_dir}/quarantine`` (the unreadable files) and
-    ``{out_dir}/summary``. With ``dates``, only those days are processed
+    ``{out_dir}/summary``. Each file is parsed once; the parsed files are
+    kept (memory, then disk) for the three writes of this run only, and a
+    lost cached block is recomputed from its lineage. With ``dates``, only those days are processed
     and only their folders are replaced. The summary columns are NULL for
     days that fail the gate. With ``raise_on_failure``, one
     :class:`~ledgerflow.operators.quality.QualityGateError` names every
@@ -58,34 +66,29 @@ def run_etl(
         landing = landing.where(F.col("ds").isin(wanted))
         days = days.where(F.col("ds").isin(wanted))
 
-    records = landing_records(landing).select(*BATCH.fieldNames())
-    clean = transform_batch(records, now).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_landing_files(landing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        clean = transform_batch(records_of(parsed).select(*BATCH.fieldNames()), now)
         sinks.write_csv(clean, f"{out_dir}/clean")
-        quarantined = invalid_landing_files(landing)
-        quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(
-            f"{out_dir}/quarantine"
-        )
+        sinks.write_parquet(unreadable_of(parsed), f"{out_dir}/quarantine")
         gate = gate_measures(clean, days, minimum)
         summary = load_summary(clean)
+        passed = F.col("volume_ok") & F.col("nulls_ok") & F.col("statut_ok")
         result = gate.join(summary, on="ds", how="left").select(
             "ds",
-            (F.col("volume_ok") & F.col("nulls_ok") & F.col("statut_ok")).alias("gate_passed"),
+            passed.alias("gate_passed"),
             failure_names(gate).alias("failures"),
             *[
-                F.when(F.col("volume_ok") & F.col("nulls_ok") & F.col("statut_ok"), F.col(c)).alias(c)
+                F.when(passed, F.col(c)).alias(c)
                 for c in ("total_revenue", "avg_montant", "success_rate_pct", "top_payment_method")
             ],
-            F.when(
-                F.col("volume_ok") & F.col("nulls_ok") & F.col("statut_ok"),
-                F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long"),
-            ).alias("total_transactions"),
-        )
-        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(
-            f"{out_dir}/summary"
+            F.when(passed, F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long")).alias(
+                "total_transactions"
+            ),
         )
+        sinks.write_parquet(result, f"{out_dir}/summary")
     finally:
-        clean.unpersist()
+        parsed.unpersist()
     summary_table = spark.read.parquet(f"{out_dir}/summary")
     if dates is not None:
         summary_table = summary_table.where(F.col("ds").isin(_date_list(dates)))

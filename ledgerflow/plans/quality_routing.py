@@ -33,9 +33,7 @@ def write_routes(
 ) -> DataFrame:
     """Write the routed quality report to ``{out_dir}/report`` and read it back."""
     routes = routing.add_route(metrics.quality_report(rows, days), min_rows, max_rate)
-    routes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(
-        f"{out_dir}/report"
-    )
+    sinks.write_parquet(routes, f"{out_dir}/report")
     written = spark.read.parquet(f"{out_dir}/report")
     return written.join(days, on="ds", how="left_semi")
 
@@ -62,9 +60,7 @@ def load_rows(rows: DataFrame, routes: DataFrame, out_dir: str) -> None:
     """
     loaded_days = routes.where(F.col("route") == F.lit(routing.LOAD))
     loaded = keep_days(rows, loaded_days)
-    loaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(
-        f"{out_dir}/warehouse"
-    )
+    sinks.write_parquet(loaded, f"{out_dir}/warehouse")
 
 
 def run_quality_routing(
