@@ -269,16 +269,18 @@ def column_null_profile(rows: DataFrame, columns: Sequence[str] = TRANSACTION_FI
     )
 
 
-def approx_daily_distinct_users(rows: DataFrame, rsd: float = 0.005, user: str = "user_id", by: Sequence[str] = BY_DAY) -> DataFrame:
-    """Exact row count and a HyperLogLog++ estimate of distinct customers per day.
-
-    ``rsd`` 0.005 gives 2^16 registers per day: a standard error of about
-    0.4%, and near-exact counts for small days (linear counting). The sketch
-    merges across tasks, so the cost does not grow with a day's size.
+def approx_daily_distinct_users(rows: DataFrame, lg_config_k: int = 16, user: str = "user_id", by: Sequence[str] = BY_DAY) -> DataFrame:
+    """Exact row count and an HLL sketch estimate of distinct customers per day.
+
+    Each task builds a compact HyperLogLog sketch per day (``hll_sketch_agg``,
+    2^``lg_config_k`` buckets: about 0.4% standard error at 16, exact for
+    small days) and sketches merge across tasks, so the cost does not grow
+    with a day's size. The sketches could equally be stored and merged
+    later (``hll_union_agg``) for weekly or monthly counts.
     """
     return rows.groupBy(*by).agg(
         _count().alias("rows"),
-        F.approx_count_distinct(user, rsd).cast("double").alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_config_k)).cast("double").alias("approx_users"),
     )
 
 
