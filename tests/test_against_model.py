@@ -9,7 +9,7 @@ import model as M
 from conftest import assert_same, data_dir
 from ledgerflow.plans import daily, etl, topic
 
-DATASETS = ["sf0.001", "odd"]
+DATASETS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.fixture(params=DATASETS)
