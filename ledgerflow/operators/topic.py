@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_event_time, round_exact, utc_day
-from ledgerflow.sources.messages import decode_messages, message_shape
+from ledgerflow.sources.messages import classify_messages, decode_messages
 from ledgerflow.schemas import TRANSACTION_FIELDS
 
 MESSAGE_ID = ("topic", "partition", "offset")
@@ -63,13 +63,14 @@ def unparsed_messages(messages: DataFrame) -> DataFrame:
     Reasons: 'null' (NULL value), 'not_utf8' (invalid UTF-8), 'not_object'
     (malformed JSON, an array, a scalar, 'null' or empty text).
     """
-    shaped = messages.select(*MESSAGE_ID, "key", message_shape("value").alias("reason"))
+    shaped = classify_messages(messages, keep=(*MESSAGE_ID, "key"))
     return shaped.where(F.col("reason") != F.lit("object"))
 
 
 def check_message_keys(messages: DataFrame) -> DataFrame:
     """Object messages whose key is NULL or differs from the decimal customer id inside."""
-    objects = messages.where(message_shape("value") == F.lit("object"))
+    shaped = classify_messages(messages, keep=(*MESSAGE_ID, "key", "value"))
+    objects = shaped.where(F.col("reason") == F.lit("object"))
     decoded = decode_messages(objects, keep=(*MESSAGE_ID, "key"))
     key_text = F.col("key").cast("string")
     mismatch = key_text.isNull() | F.col("user_id").isNull() | (key_text != F.col("user_id").cast("string"))

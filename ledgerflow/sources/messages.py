@@ -37,6 +37,16 @@ def message_shape(value: Column | str) -> Column:
     )
 
 
+def classify_messages(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus ``reason``, the :func:`message_shape` of each value.
+
+    The shape is produced by a generator so that a later filter on
+    ``reason`` is not pushed into the shape test and evaluated twice.
+    """
+    shaped = F.struct(message_shape(value).alias("reason"))
+    return df.select(*keep, F.inline(F.array(shaped)))
+
+
 def decode_value(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Replace a message value column by the six typed transaction fields.
 
