@@ -304,3 +304,42 @@ def amount_quantiles_daily(
     )
     names = ["p" + f"{x * 100:g}".replace(".", "_") for x in quantiles]
     return q.select(*by, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def failure_rate_by_method(rows: DataFrame, method: str = "methode_paiement", by: Sequence[str] = BY_DAY) -> DataFrame:
+    """Per day and payment method (exact text, NULL its own group): rows, failed rows, R2 failure %.
+
+    A failed row has status exactly 'FAILED'; invalid statuses count as rows
+    but not as failures. Rising rates point at a failing payment provider.
+    """
+    failed = _count(F.coalesce(F.col("statut") == F.lit("FAILED"), F.lit(False)))
+    return rows.groupBy(*by, method).agg(
+        _count().alias("rows"),
+        failed.alias("failed_rows"),
+        percent(failed, _count(), 2).alias("failure_rate_pct"),
+    )
+
+
+def hourly_volume(rows: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Per UTC hour of ``time_col``: rows, R2 revenue of present amounts and successful rows.
+
+    Uses a one-hour tumbling ``window``, which works on batch input and, with
+    a watermark, on streaming input alike. Rows with a NULL time are left out.
+    """
+    hour = F.window(F.col(time_col), "1 hour")
+    return (
+        rows.where(F.col(time_col).isNotNull())
+        .groupBy(hour.alias("_hour"))
+        .agg(
+            _count().alias("rows"),
+            _revenue(F.sum(exact_amount("montant"))).alias("revenue"),
+            _count(_success()).alias("success_rows"),
+        )
+        .select(
+            F.col("_hour.start").alias("hour_start"),
+            F.col("_hour.end").alias("hour_end"),
+            "rows",
+            "revenue",
+            "success_rows",
+        )
+    )

@@ -121,6 +121,10 @@ def amount_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.amount_quantiles_daily(_rows(spark, data_dir))
 
 
+def failure_rate_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.failure_rate_by_method(_rows(spark, data_dir))
+
+
 # Rules and the gate.
 
 

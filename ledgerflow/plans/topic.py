@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import event_day
+from ledgerflow.functions import parse_event_time as event_time_of
 from ledgerflow.operators import metrics, quality, routing, topic
 from ledgerflow.sources.messages import decode_messages, encode_messages
 from ledgerflow.sources.tables import quality_batches, tx_messages
@@ -96,3 +97,10 @@ def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     report = metrics.quality_report(stream_rows_by_event_day(spark, data_dir))
     return routing.routing_outcome(routing.add_route(report))
+
+
+def hourly_payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, revenue and successes per UTC hour of event time, over the whole topic."""
+    decoded = decode_messages(tx_messages(spark, data_dir), keep=())
+    timed = decoded.withColumn("event_time", event_time_of("event_timestamp"))
+    return metrics.hourly_volume(timed)

@@ -360,3 +360,33 @@ def test_landing_files(spark, tables):
     got = etl.missing_batches(spark, d).collect()
     assert set(map(tuple, (r.asDict().values() for r in got))) == {(g["flow"], g["ds"]) for g in gone}
     assert len(got) == len({(g["flow"], g["ds"]) for g in gone})
+
+
+def test_failure_rate_by_method(spark, tables):
+    d, t = tables
+    groups = collections.defaultdict(list)
+    for x in t["qb"]:
+        groups[(x["ds"], x["methode_paiement"])].append(x)
+    want = []
+    for (ds, method), rs in groups.items():
+        failed = sum(x["statut"] == "FAILED" for x in rs)
+        want.append({"ds": ds, "methode_paiement": method, "rows": len(rs), "failed_rows": failed, "failure_rate_pct": M.pct(failed, len(rs), 2)})
+    cols = ["ds", "methode_paiement", "rows", "failed_rows", "failure_rate_pct"]
+    assert_same(daily.failure_rate_by_method(spark, d).collect(), want, cols)
+
+
+def test_hourly_payment_volume(spark, tables):
+    d, t = tables
+    hours = collections.defaultdict(list)
+    for m in t["msg"]:
+        x = M.decode(m["value"])
+        ev = M.parse_time(x["event_timestamp"])
+        if ev is not None:
+            hours[ev.replace(minute=0, second=0, microsecond=0, tzinfo=None)].append(x)
+    want = [
+        {"hour_start": h, "hour_end": h + dt.timedelta(hours=1), "rows": len(rs),
+         "revenue": round(float(M.exact_sum(x["montant"] for x in rs)), 2), "success_rows": sum(x["statut"] == "SUCCESS" for x in rs)}
+        for h, rs in hours.items()
+    ]
+    cols = ["hour_start", "hour_end", "rows", "revenue", "success_rows"]
+    assert_same(topic.hourly_payment_volume(spark, d).collect(), want, cols)
