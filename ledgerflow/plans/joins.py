@@ -1,22 +1,17 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Joins of row tables to small per-day tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest per-day table that is broadcast; beyond it a shuffle join is used.
-MAX_BROADCAST_ROWS = 200_000
 
-
-def keep_days(rows: DataFrame, days: DataFrame, how: str = "left_semi", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def keep_days(rows: DataFrame, days: DataFrame, how: str = "left_semi") -> DataFrame:
     """Semi- or anti-join ``rows`` to a table of days on ``ds``.
 
-    ``days`` should be materialised (read from a written table), so counting
-    it is cheap. It is broadcast only when it holds at most ``max_rows``
-    rows; otherwise Spark shuffles both sides.
+    ``days`` should be read from a written table (one row per day). The
+    planner then knows its size from the files and broadcasts it only while
+    it stays under ``spark.sql.autoBroadcastJoinThreshold``; beyond that it
+    shuffles both sides. No hint forces a broadcast, and no extra job is
+    run to size the table.
     """
-    small = days.select("ds").distinct()
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return rows.join(small, on="ds", how=how)
+    return rows.join(days.select("ds").distinct(), on="ds", how=how)
