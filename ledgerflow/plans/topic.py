@@ -18,11 +18,6 @@ from ledgerflow.sources.tables import quality_batches, tx_messages
 from ledgerflow.schemas import TRANSACTION_FIELDS
 
 
-def decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message decoded to the six fields, with its topic, partition and offset."""
-    return decode_messages(tx_messages(spark, data_dir))
-
-
 def stream_rows_by_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages with ``ds``, the UTC day of their event time; unreadable times dropped."""
     decoded = decode_messages(tx_messages(spark, data_dir), keep=())
@@ -30,10 +25,12 @@ def stream_rows_by_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoded_topic(spark, data_dir)
+    """Every message decoded to the six fields, with its topic, partition and offset."""
+    return decode_messages(tx_messages(spark, data_dir))
 
 
 def encode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch row as message bytes: customer id key and JSON value."""
     return encode_messages(quality_batches(spark, data_dir))
 
 

@@ -99,7 +99,3 @@ def encode_messages(rows: DataFrame, key: str = "user_id", keep: Sequence[str] =
         F.when(key_col.isNotNull(), key_col.cast("string").cast("binary")).alias("key"),
         payload.cast("binary").alias("value"),
     )
-
-
-def transaction_columns() -> list[str]:
-    return [f.name for f in TRANSACTION.fields]

@@ -41,6 +41,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
+    """Only the declared columns, in declared order (the scan reads just these)."""
     return df.select(*schema.fieldNames())
 
 
