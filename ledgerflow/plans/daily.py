@@ -195,14 +195,14 @@ def gate_route_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics.percent(F.col("anomaly_count"), F.col("rows"), 2).alias("anomaly_rate_pct"),
     )
     routed = routing.add_route(report)
-    gate_passed = F.col("volume_ok") & F.col("nulls_ok") & F.col("statut_ok")
+    gate_passed = quality.gate_passed()
     disagree = (gate_passed & (F.col("route") == F.lit(routing.ALERT))) | (
         ~gate_passed & (F.col("route") == F.lit(routing.LOAD))
     )
     return routed.where(disagree).select(
         "ds",
         gate_passed.alias("gate_passed"),
-        quality.failure_names(routed).alias("failures"),
+        quality.failure_names().alias("failures"),
         "route",
         "total_rows",
         "anomaly_rate_pct",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.enrich import transform_batch
 from ledgerflow.operators.metrics import load_summary, quality_report
-from ledgerflow.operators.quality import enforce_gate, failure_names, gate_measures
+from ledgerflow.operators.quality import enforce_gate, failure_names, gate_error, gate_measures, gate_passed
 from ledgerflow.schemas import BATCH
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources import files as sinks
@@ -53,7 +53,7 @@ def run_etl(
 
     Writes ``{out_dir}/clean`` (CSV, header, partitioned by ``ds``),
     ``{out_dir}/quarantine`` (the unreadable files) and
-    ``{out_dir}/summary``. Each file is parsed once; the parsed files are
+    ``{out_dir}/summary`` (with each failing day's gate error). Each file is parsed once; the parsed files are
     kept (memory, then disk) for the three writes of this run only, and a
     lost cached block is recomputed from its lineage. With ``dates``, only those days are processed
     and only their folders are replaced. The summary columns are NULL for
@@ -73,11 +73,11 @@ def run_etl(
         sinks.write_parquet(unreadable_of(parsed), f"{out_dir}/quarantine")
         gate = gate_measures(clean, days, minimum)
         summary = load_summary(clean)
-        passed = F.col("volume_ok") & F.col("nulls_ok") & F.col("statut_ok")
+        passed = gate_passed()
         result = gate.join(summary, on="ds", how="left").select(
             "ds",
             passed.alias("gate_passed"),
-            failure_names(gate).alias("failures"),
+            failure_names().alias("failures"),
             *[
                 F.when(passed, F.col(c)).alias(c)
                 for c in ("total_revenue", "avg_montant", "success_rate_pct", "top_payment_method")
@@ -85,6 +85,7 @@ def run_etl(
             F.when(passed, F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long")).alias(
                 "total_transactions"
             ),
+            gate_error(minimum).alias("error"),
         )
         sinks.write_parquet(result, f"{out_dir}/summary")
     finally:
@@ -103,7 +104,7 @@ def run_etl(
         "total_transactions",
     )
     if raise_on_failure:
-        enforce_gate(ordered.select("ds", F.col("gate_passed").alias("passed"), F.col("failures").alias("error")))
+        enforce_gate(summary_table.select("ds", F.col("gate_passed").alias("passed"), "error"))
     return ordered
 
 

@@ -86,8 +86,8 @@ def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         "rows",
         "null_amounts",
         "invalid_statuses",
-        (F.col("volume_ok") & F.col("nulls_ok") & F.col("statut_ok")).alias("gate_passed"),
-        quality.failure_names(measures).alias("failures"),
+        quality.gate_passed().alias("gate_passed"),
+        quality.failure_names().alias("failures"),
     )
 
 

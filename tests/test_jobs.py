@@ -56,6 +56,7 @@ def test_run_etl(spark, name):
             etl.run_etl(spark, landing, days, new_run_dir(spark, "etl-raise"), raise_on_failure=True)
         for ds in failing:
             assert ds.isoformat() in str(err.value)
+        assert "Quality gate FAILED — " in str(err.value) and "VOLUME: row_count=" in str(err.value)
 
 
 def test_rerun_replaces_only_chosen_days(spark):
