@@ -134,7 +134,8 @@ def rerun_etl_dates(
     out_dir = new_run_dir(spark, "etl-rerun")
     run_etl(spark, landing, days, out_dir, now=first_now)
     run_etl(spark, landing, days, out_dir, now=second_now, dates=dates)
-    return sinks.read_csv(spark, f"{out_dir}/clean")
+    clean = sinks.read_csv(spark, f"{out_dir}/clean")
+    return clean.select("ds", *[c for c in clean.columns if c != "ds"])
 
 
 def read_raw_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
