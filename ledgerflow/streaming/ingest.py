@@ -48,6 +48,28 @@ def ingest_rows(stream: DataFrame, keep: Sequence[str] = (), run: int | None = N
     return rows
 
 
+def append_stream_table(
+    rows: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    format: str = "parquet",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append a streaming DataFrame to a table, committing each micro-batch with a checkpoint.
+
+    ``format`` is the table format: ``parquet`` here, ``delta`` where the
+    Delta connector is installed.
+    """
+    writer = (
+        rows.writeStream.format(format)
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint_path)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(table_path)
+
+
 def ingest_stream(
     spark: SparkSession,
     source: str,
@@ -75,15 +97,7 @@ def ingest_stream(
             f"table {table_path} and checkpoint {checkpoint_path} must be created together"
         )
     stream = read_message_stream(spark, source, source_format, **(source_options or {}))
-    writer = (
-        ingest_rows(stream, keep, run)
-        .writeStream.format(sink_format)
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_path)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(table_path)
+    return append_stream_table(ingest_rows(stream, keep, run), table_path, checkpoint_path, sink_format, available_now)
 
 
 def run_ingest_once(spark: SparkSession, source: str, table_path: str, checkpoint_path: str, **kwargs) -> None:
