@@ -39,6 +39,7 @@ def write_routes(
 
 
 def write_manifests(routes: DataFrame, out_dir: str, now: dt.datetime | str | None = None) -> None:
+    """Write one JSON manifest per loaded day to ``{out_dir}/manifests/ds=.../``."""
     sinks.write_json_lines(routing.load_manifests(routes, now), f"{out_dir}/manifests")
 
 
@@ -50,6 +51,7 @@ def write_alerts(
     min_rows: int = 20,
     max_rate: float = 20.0,
 ) -> None:
+    """Write one JSON alert per alerted day to ``{out_dir}/alerts/ds=.../``."""
     sinks.write_json_lines(routing.alert_records(routes, now, high_below, min_rows, max_rate), f"{out_dir}/alerts")
 
 

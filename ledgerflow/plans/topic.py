@@ -41,45 +41,55 @@ def message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, offset range, missing offsets and time range per topic partition."""
     return topic.offset_coverage(tx_messages(spark, data_dir))
 
 
 def top_users_by_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten message keys (customers) with most messages and their share."""
     return topic.top_keys(tx_messages(spark, data_dir), k=10)
 
 
 def unparsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose value is not one JSON object, with the reason."""
     return topic.unparsed_messages(tx_messages(spark, data_dir))
 
 
 def check_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Object messages whose key is missing or differs from the customer id inside."""
     return topic.check_message_keys(tx_messages(spark, data_dir))
 
 
 def find_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once: copies and distinct payloads."""
     return topic.find_duplicate_transactions(tx_messages(spark, data_dir))
 
 
 def dedupe_ingested_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One decoded row per transaction id, from its earliest delivery."""
     decoded = decode_messages(tx_messages(spark, data_dir), keep=("timestamp", "partition", "offset"))
     return topic.dedupe_transactions(decoded)
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's event time as a UTC timestamp and its lag behind the broker."""
     return topic.event_time_lags(tx_messages(spark, data_dir)).select(
         "topic", "partition", "offset", "event_time", "lag_seconds"
     )
 
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late, early and unreadable event times per broker day."""
     return topic.late_event_counts(tx_messages(spark, data_dir))
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load summary per event day of the decoded topic."""
     return metrics.load_summary(stream_rows_by_event_day(spark, data_dir))
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ETL's three-rule gate per event day of the decoded topic."""
     measures = quality.gate_measures(stream_rows_by_event_day(spark, data_dir))
     return measures.select(
         "ds",
@@ -92,6 +102,7 @@ def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routing decision per event day of the decoded topic."""
     report = metrics.quality_report(stream_rows_by_event_day(spark, data_dir))
     return routing.routing_outcome(routing.add_route(report))
 
