@@ -162,12 +162,14 @@ def test_landing_file_shapes(spark):
             ("cut", D1, '[{"id_transaction": "e"}, {"id_tr'),
             ("mixed", D1, '[1, {"id_transaction": "f"}, null]'),
             ("object", D1, '{"id_transaction": "g"}'),
+            ("quoted", D1, '[{"id_transaction": "h", "montant": "NaN"}, {"id_transaction": "i", "montant": NaN}]'),
         ],
         "file_name string, ds date, content string",
     ).withColumn("written_at", F.current_timestamp())
     rows = landing_records(files).orderBy("id_transaction").collect()
-    assert [(r.file_name, r.id_transaction) for r in rows] == [("ok", "a"), ("ok", "b"), ("mixed", "f")]
+    assert [(r.file_name, r.id_transaction) for r in rows] == [("ok", "a"), ("ok", "b"), ("mixed", "f"), ("quoted", "h"), ("quoted", "i")]
     assert rows[0].montant == 120.0 and math.isnan(rows[1].montant)
+    assert rows[3].montant is None and math.isnan(rows[4].montant)
     bad = {r.file_name for r in invalid_landing_files(files).collect()}
     assert bad == {"lines", "cut", "object"}
 
