@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import above, clock_text, taxed_amount
+from ledgerflow.functions import above, clock_text, event_day, taxed_amount
 
 ACCEPTED_STATUSES = ("SUCCESS", "FAILED")
 
@@ -55,3 +55,12 @@ def filter_invalid_rows(rows: DataFrame, col: str = "statut", allowed: Sequence[
 def list_anomalies(rows: DataFrame, threshold: float = 400, col: str = "montant") -> DataFrame:
     """Rows whose amount is strictly above ``threshold``; missing never qualifies."""
     return rows.where(above(col, threshold))
+
+
+def with_event_day(rows: DataFrame, col: str = "event_timestamp") -> DataFrame:
+    """Add ``ds``, the UTC day of the ISO event time, dropping rows whose time is unreadable.
+
+    Turns decoded messages or the ingested table into daily batches, so the
+    daily metrics, gate and routing run on streamed data unchanged.
+    """
+    return rows.withColumn("ds", event_day(col)).where(F.col("ds").isNotNull())

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerflow.functions import event_day
-from ledgerflow.operators.enrich import transform_batch
+from ledgerflow.operators.enrich import transform_batch, with_event_day
 from ledgerflow.plans.etl import DEFAULT_NOW
 from ledgerflow.schemas import BATCH, CLEAN, TRANSACTION_FIELDS
 from ledgerflow.session import new_run_dir
@@ -46,7 +44,7 @@ def stream_to_daily_files(spark: SparkSession, data_dir: str, max_records: int =
     holds more than about ``max_records`` records.
     """
     decoded = decode_messages(tx_messages(spark, data_dir), keep=("partition", "offset"))
-    dated = decoded.withColumn("ds", event_day("event_timestamp")).where(F.col("ds").isNotNull())
+    dated = with_event_day(decoded)
     path = f"{new_run_dir(spark, 'daily-files')}/landing"
     sinks.write_json_array_files(dated, path, max_records=max_records, order_key=("partition", "offset"))
     return landing_records(read_landing_folder(spark, path), keep=("ds",)).select("ds", *TRANSACTION_FIELDS)

@@ -8,11 +8,9 @@ message is processed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerflow.functions import event_day
 from ledgerflow.functions import parse_event_time as event_time_of
-from ledgerflow.operators import metrics, quality, routing, topic
+from ledgerflow.operators import enrich, metrics, quality, routing, topic
 from ledgerflow.sources.messages import decode_messages, encode_messages
 from ledgerflow.sources.tables import quality_batches, tx_messages
 from ledgerflow.schemas import TRANSACTION_FIELDS
@@ -20,8 +18,7 @@ from ledgerflow.schemas import TRANSACTION_FIELDS
 
 def stream_rows_by_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages with ``ds``, the UTC day of their event time; unreadable times dropped."""
-    decoded = decode_messages(tx_messages(spark, data_dir), keep=())
-    return decoded.withColumn("ds", event_day("event_timestamp")).where(F.col("ds").isNotNull())
+    return enrich.with_event_day(decode_messages(tx_messages(spark, data_dir), keep=()))
 
 
 def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions import event_day, exact_amount, round_exact
+from ledgerflow.functions import exact_amount, round_exact
+from ledgerflow.operators.enrich import with_event_day
 from ledgerflow.sources.messages import decode_messages
 from ledgerflow.sources.stream import read_message_stream
 
@@ -22,7 +23,7 @@ GROUP = ("ds", "methode_paiement")
 
 def running_totals(decoded: DataFrame) -> DataFrame:
     """Rows and exact amount sum per event day and method, over decoded messages."""
-    dated = decoded.withColumn("ds", event_day("event_timestamp")).where(F.col("ds").isNotNull())
+    dated = with_event_day(decoded)
     return dated.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(exact_amount("montant")).alias("amount_sum"),

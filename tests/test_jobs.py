@@ -13,7 +13,7 @@ from ledgerflow.operators.quality import QualityGateError
 from ledgerflow.plans import etl, files, quality_routing, topic
 from ledgerflow.schemas import INGESTED
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.tables import batch_calendar, calendar_days, etl_raw_files, quality_batches
+from ledgerflow.sources.tables import batch_calendar, calendar_days, etl_raw_files, quality_batches, tx_messages
 from ledgerflow.streaming import jobs as streaming_jobs
 from ledgerflow.streaming.ingest import CheckpointMismatchError, run_ingest_once
 from ledgerflow.streaming.running import current_revenue, start_running_revenue
@@ -212,3 +212,18 @@ def test_running_revenue_matches_batch_and_survives_restart(spark, tmp_path):
             groups[(ev.date(), x["methode_paiement"])].append(x["montant"])
     want = [{"ds": k[0], "methode_paiement": k[1], "rows": len(v), "revenue": round(float(M.exact_sum(v)), 2)} for k, v in groups.items()]
     assert_same(got, want, ["ds", "methode_paiement", "rows", "revenue"])
+
+
+def test_each_micro_batch_shares_one_processing_time(spark, tmp_path):
+    messages = tx_messages(spark, SMALL)
+    source = str(tmp_path / "topic")
+    for p in range(3):
+        messages.where(F.col("partition") % 3 == p).coalesce(1).write.parquet(f"{source}/part={p}")
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "cp")
+    run_ingest_once(
+        spark, f"{source}/part=*", table, checkpoint, source_format="parquet",
+        source_options={"basePath": source, "maxFilesPerTrigger": "1"},
+    )
+    per_batch = spark.read.parquet(table).groupBy("processing_timestamp").count().collect()
+    assert len(per_batch) == 3
+    assert sum(r["count"] for r in per_batch) == messages.count()
