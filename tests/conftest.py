@@ -18,7 +18,11 @@ def spark(tmp_path_factory):
 
 
 def data_dir(name: str) -> str:
-    return f"{DATA_ROOT}/{name}"
+    """Folder of one table set under TEST_DATA_DIR; skips when that set is not there."""
+    path = f"{DATA_ROOT}/{name}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {DATA_ROOT}")
+    return path
 
 
 def _norm(v):

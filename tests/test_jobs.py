@@ -18,8 +18,12 @@ from ledgerflow.streaming import jobs as streaming_jobs
 from ledgerflow.streaming.ingest import CheckpointMismatchError, run_ingest_once
 from ledgerflow.streaming.running import current_revenue, start_running_revenue
 
-SMALL = data_dir("sf0.001")
-ODD = data_dir("odd")
+def small():
+    return data_dir("sf0.001")
+
+
+def odd():
+    return data_dir("odd")
 
 
 def _etl_expected(d):
@@ -60,8 +64,8 @@ def test_run_etl(spark, name):
 
 
 def test_rerun_replaces_only_chosen_days(spark):
-    clean = etl.rerun_etl_dates(spark, SMALL).collect()
-    records, _ = M.landing_records(M.load(SMALL, "etl_raw_files"))
+    clean = etl.rerun_etl_dates(spark, small()).collect()
+    records, _ = M.landing_records(M.load(small(), "etl_raw_files"))
     assert len(clean) == len(records)
     rerun = {dt.date(2026, 6, 2), dt.date(2026, 6, 21)}
     for row in clean:
@@ -106,9 +110,9 @@ def test_quality_routing_outputs(spark, name):
 
 
 def test_written_manifests_and_alerts(spark):
-    manifests = quality_routing.written_manifests(spark, ODD).collect()
-    alerts = quality_routing.written_alerts(spark, ODD).collect()
-    days = set(M.calendar_days(M.load(ODD, "batch_calendar"), "quality"))
+    manifests = quality_routing.written_manifests(spark, odd()).collect()
+    alerts = quality_routing.written_alerts(spark, odd()).collect()
+    days = set(M.calendar_days(M.load(odd(), "batch_calendar"), "quality"))
     assert {m.ds for m in manifests} | {a.ds for a in alerts} == days
     assert not {m.ds for m in manifests} & {a.ds for a in alerts}
     for a in alerts:
@@ -117,8 +121,8 @@ def test_written_manifests_and_alerts(spark):
             [f"High anomaly rate: {rate}% (max 20%)"] if rate >= 20.0 else [])
         assert a.reason == expected
         assert a.alerted_at == "2026-07-01T06:00:00"
-    loaded = quality_routing.loaded_rows(spark, ODD)
-    assert loaded.count() == sum(1 for x in M.load(ODD, "quality_batches") if x["ds"] in {m.ds for m in manifests})
+    loaded = quality_routing.loaded_rows(spark, odd())
+    assert loaded.count() == sum(1 for x in M.load(odd(), "quality_batches") if x["ds"] in {m.ds for m in manifests})
 
 
 def _batch_bag(rows):
@@ -146,10 +150,10 @@ def test_produce_messages_keeps_key_order(spark, tmp_path):
     from ledgerflow.sources.stream import write_messages
 
     target = str(tmp_path / "topic")
-    write_messages(quality_batches(spark, ODD), target, format="parquet")
+    write_messages(quality_batches(spark, odd()), target, format="parquet")
     published = spark.read.parquet(target)
     rows = published.select("partition", "key", "value", F.input_file_name().alias("f")).collect()
-    source = M.load(ODD, "quality_batches")
+    source = M.load(odd(), "quality_batches")
     assert len(rows) == len(source)
     decoded = [M.decode(r.value) for r in rows]
     assert _batch_bag([{**x, "ds": None} for x in decoded]) == _batch_bag([{**x, "ds": None} for x in source])
@@ -168,9 +172,9 @@ def test_produce_messages_keeps_key_order(spark, tmp_path):
 
 
 def test_stream_to_daily_files(spark):
-    got = files.stream_to_daily_files(spark, ODD, max_records=50).collect()
+    got = files.stream_to_daily_files(spark, odd(), max_records=50).collect()
     want = []
-    for m in M.load(ODD, "tx_messages"):
+    for m in M.load(odd(), "tx_messages"):
         x = M.decode(m["value"])
         ev = M.parse_time(x["event_timestamp"])
         if ev is not None:
@@ -179,33 +183,33 @@ def test_stream_to_daily_files(spark):
 
 
 def test_ingest_stream_equals_batch_decoding(spark):
-    table = streaming_jobs.ingest_stream(spark, ODD)
+    table = streaming_jobs.ingest_stream(spark, odd())
     rows = table.collect()
     assert table.columns == INGESTED.fieldNames()
-    decoded = [M.decode(m["value"]) for m in M.load(ODD, "tx_messages")]
+    decoded = [M.decode(m["value"]) for m in M.load(odd(), "tx_messages")]
     assert _batch_bag([{**r.asDict(), "ds": None} for r in rows]) == _batch_bag([{**x, "ds": None} for x in decoded])
     assert all(r.processing_timestamp is not None for r in rows)
 
 
 def test_ingest_refuses_new_checkpoint_on_existing_table(spark, tmp_path):
-    source, options = streaming_jobs.topic_files(SMALL)
+    source, options = streaming_jobs.topic_files(small())
     table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
     run_ingest_once(spark, source, table, checkpoint, source_format="parquet", source_options=options)
     run_ingest_once(spark, source, table, checkpoint, source_format="parquet", source_options=options)
-    assert spark.read.parquet(table).count() == len(M.load(SMALL, "tx_messages"))
+    assert spark.read.parquet(table).count() == len(M.load(small(), "tx_messages"))
     with pytest.raises(CheckpointMismatchError):
         run_ingest_once(spark, source, table, str(tmp_path / "other"), source_format="parquet", source_options=options)
 
 
 def test_running_revenue_matches_batch_and_survives_restart(spark, tmp_path):
-    source, options = streaming_jobs.topic_files(ODD)
+    source, options = streaming_jobs.topic_files(odd())
     totals, checkpoint = str(tmp_path / "totals"), str(tmp_path / "cp")
     for _ in range(2):
         q = start_running_revenue(spark, source, totals, checkpoint, source_format="parquet", available_now=True, source_options=options)
         q.awaitTermination()
     got = current_revenue(spark, totals).collect()
     groups = collections.defaultdict(list)
-    for m in M.load(ODD, "tx_messages"):
+    for m in M.load(odd(), "tx_messages"):
         x = M.decode(m["value"])
         ev = M.parse_time(x["event_timestamp"])
         if ev is not None:
@@ -215,7 +219,7 @@ def test_running_revenue_matches_batch_and_survives_restart(spark, tmp_path):
 
 
 def test_each_micro_batch_shares_one_processing_time(spark, tmp_path):
-    messages = tx_messages(spark, SMALL)
+    messages = tx_messages(spark, small())
     source = str(tmp_path / "topic")
     for p in range(3):
         messages.where(F.col("partition") % 3 == p).coalesce(1).write.parquet(f"{source}/part={p}")
