@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-day reports in :mod:`ledgerflow.plans.daily`.
+"""DuckDB SQL (independent of Spark) stating what the per-day reports in :mod:`ledgerflow.plans.daily` return.
 
 Each constant states what one report returns, over tables registered as
 views under their own names. The tests run them in DuckDB and compare with

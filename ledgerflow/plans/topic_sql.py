@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for topic reports in :mod:`ledgerflow.plans.topic`."""
+"""DuckDB SQL (independent of Spark) stating what topic reports in :mod:`ledgerflow.plans.topic` return."""
 
 OFFSET_COVERAGE_SQL = """
 SELECT topic, "partition", count(*)::BIGINT AS messages,

@@ -57,7 +57,7 @@ def duck(data: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_duckdb_sql(spark, name, dataset):
     sql, job = CASES[name]
     d = data_dir(dataset)
     columns, want = duck(d, sql)
