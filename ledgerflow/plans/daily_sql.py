@@ -133,3 +133,141 @@ SELECT *, coalesce({_PRESENT} > 300, false) AS is_high_value FROM quality_batche
 ADD_TAX_SQL = """
 SELECT *, round_even(montant * 1.2 * 100, 0) / 100 AS montant_ttc FROM quality_batches
 """
+
+_QUALITY_DAYS = "SELECT DISTINCT ds FROM batch_calendar WHERE flow = 'quality' AND ds IS NOT NULL"
+
+# Per (day, method) measures, then the day's top method: most rows, then
+# earliest event time text (none last), then smallest text.
+_METHOD_GRAIN = f"""
+    SELECT ds, methode_paiement AS method, count(*) AS n, count({_PRESENT}) AS amounts,
+           sum({_EXACT}) AS amount_sum, count(*) FILTER (WHERE statut = 'SUCCESS') AS successes,
+           min(event_timestamp) AS first_time
+    FROM quality_batches GROUP BY ds, methode_paiement
+"""
+
+LOAD_SUMMARY_SQL = f"""
+WITH grain AS ({_METHOD_GRAIN}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ds ORDER BY n DESC, first_time IS NULL, first_time, method) AS rk
+    FROM grain WHERE method IS NOT NULL
+),
+days AS (
+    SELECT ds, sum(n) AS n, sum(amounts) AS amounts, sum(amount_sum) AS amount_sum, sum(successes) AS successes
+    FROM grain GROUP BY ds
+)
+SELECT d.ds,
+       printf('%.2f', coalesce(d.amount_sum::DOUBLE, 0.0))::DOUBLE AS total_revenue,
+       CASE WHEN d.amounts > 0 THEN printf('%.2f', d.amount_sum::DOUBLE / d.amounts)::DOUBLE END AS avg_montant,
+       printf('%.1f', d.successes / d.n * 100)::DOUBLE AS success_rate_pct,
+       r.method AS top_payment_method,
+       d.n::BIGINT AS total_transactions
+FROM days d LEFT JOIN ranked r ON r.ds = d.ds AND r.rk = 1
+"""
+
+OVERALL_SUMMARY_SQL = f"""
+WITH grain AS (
+    SELECT methode_paiement AS method, count(*) AS n, count({_PRESENT}) AS amounts,
+           sum({_EXACT}) AS amount_sum, count(*) FILTER (WHERE statut = 'SUCCESS') AS successes,
+           min(event_timestamp) AS first_time
+    FROM quality_batches GROUP BY methode_paiement
+),
+top AS (
+    SELECT method FROM grain WHERE method IS NOT NULL
+    ORDER BY n DESC, first_time IS NULL, first_time, method LIMIT 1
+)
+SELECT printf('%.2f', coalesce(sum(amount_sum)::DOUBLE, 0.0))::DOUBLE AS total_revenue,
+       CASE WHEN sum(amounts) > 0 THEN printf('%.2f', sum(amount_sum)::DOUBLE / sum(amounts))::DOUBLE END AS avg_montant,
+       printf('%.1f', sum(successes) / sum(n) * 100)::DOUBLE AS success_rate_pct,
+       (SELECT method FROM top) AS top_payment_method,
+       sum(n)::BIGINT AS total_transactions
+FROM grain
+"""
+
+FINAL_REPORT_SQL = f"""
+SELECT ds,
+       CASE WHEN total_rows >= 20 AND anomaly_rate_pct < 20.0 THEN 'load_to_warehouse' ELSE 'trigger_alert' END AS branch_taken,
+       total_rows, anomaly_rate_pct, success_rate_pct, avg_montant
+FROM ({QUALITY_REPORT_SQL}) report
+"""
+
+BUILD_ALERTS_SQL = f"""
+SELECT ds, CASE WHEN total_rows < 10 THEN 'HIGH' ELSE 'MEDIUM' END AS severity,
+       list_filter([
+           CASE WHEN total_rows < 20 THEN 'Low volume: ' || total_rows || ' rows (min 20)' END,
+           CASE WHEN anomaly_rate_pct >= 20.0 THEN 'High anomaly rate: ' || anomaly_rate_pct::VARCHAR || '% (max 20%)' END
+       ], lambda x: x IS NOT NULL) AS reasons,
+       total_rows, anomaly_rate_pct
+FROM ({QUALITY_REPORT_SQL}) report
+WHERE NOT (total_rows >= 20 AND anomaly_rate_pct < 20.0)
+"""
+
+CHECK_ROW_COUNT_BETWEEN_SQL = f"""
+WITH days AS ({_QUALITY_DAYS}), m AS (SELECT ds, count(*) AS n FROM quality_batches GROUP BY ds)
+SELECT d.ds, 'ROW_COUNT' AS rule, coalesce(n, 0) BETWEEN 100 AND 500 AS passed, coalesce(n, 0)::BIGINT AS observed,
+       CASE WHEN NOT coalesce(n, 0) BETWEEN 100 AND 500
+            THEN 'record_count ' || coalesce(n, 0) || ' is outside the expected range [100, 500]' END AS message
+FROM days d LEFT JOIN m ON m.ds = d.ds
+"""
+
+CHECK_UNIQUE_IDS_SQL = f"""
+WITH days AS ({_QUALITY_DAYS}),
+ids AS (SELECT ds, id_transaction, count(*) AS c FROM quality_batches WHERE id_transaction IS NOT NULL GROUP BY ALL),
+m AS (SELECT ds, count(*) FILTER (WHERE c > 1) AS k FROM ids GROUP BY ds)
+SELECT d.ds, 'UNIQUE' AS rule, coalesce(k, 0) = 0 AS passed, coalesce(k, 0)::BIGINT AS observed,
+       CASE WHEN coalesce(k, 0) > 0 THEN 'UNIQUE: ' || k || ' repeated values in ''id_transaction''' END AS message
+FROM days d LEFT JOIN m ON m.ds = d.ds
+"""
+
+CHECK_AMOUNT_RANGE_SQL = f"""
+WITH days AS ({_QUALITY_DAYS}),
+m AS (SELECT ds, count(*) FILTER (WHERE {_PRESENT} < 10.0 OR {_PRESENT} > 500.0) AS k FROM quality_batches GROUP BY ds)
+SELECT d.ds, 'RANGE' AS rule, coalesce(k, 0) = 0 AS passed, coalesce(k, 0)::BIGINT AS observed,
+       CASE WHEN coalesce(k, 0) > 0 THEN 'RANGE: ' || k || ' values outside [10.0, 500.0] in ''montant''' END AS message
+FROM days d LEFT JOIN m ON m.ds = d.ds
+"""
+
+
+def _accepted_values_sql(col: str, rule: str, allowed: tuple[str, ...]) -> str:
+    values = ", ".join(f"'{v}'" for v in allowed)
+    return f"""
+WITH days AS ({_QUALITY_DAYS}),
+bad AS (SELECT ds, {col} AS v FROM quality_batches WHERE {col} IS NULL OR {col} NOT IN ({values})),
+m AS (
+    SELECT ds, count(*) AS k,
+           '[' || array_to_string(
+               CASE WHEN bool_or(v IS NULL) THEN ['<NULL>'] ELSE [] END
+               || list_transform(list_sort(list_distinct(coalesce(list(v) FILTER (WHERE v IS NOT NULL), []))), lambda x: '''' || x || ''''),
+               ', ') || ']' AS listed
+    FROM bad GROUP BY ds
+)
+SELECT d.ds, '{rule}' AS rule, coalesce(k, 0) = 0 AS passed, coalesce(k, 0)::BIGINT AS observed,
+       CASE WHEN coalesce(k, 0) > 0 THEN '{rule}: invalid values found: ' || listed END AS message
+FROM days d LEFT JOIN m ON m.ds = d.ds
+"""
+
+
+CHECK_ACCEPTED_VALUES_SQL = _accepted_values_sql("statut", "STATUT", ("SUCCESS", "FAILED"))
+CHECK_PAYMENT_METHODS_SQL = _accepted_values_sql("methode_paiement", "METHODE", ("Carte Bancaire", "PayPal", "Virement"))
+
+DAILY_TAX_TOTALS_SQL = f"""
+SELECT ds, printf('%.2f', coalesce(sum({_EXACT})::DOUBLE, 0.0))::DOUBLE AS revenue_ht,
+       printf('%.2f', coalesce(sum((round_even({_PRESENT} * 1.2 * 100, 0) / 100)::DECIMAL(18,6))::DOUBLE, 0.0))::DOUBLE AS revenue_ttc
+FROM quality_batches GROUP BY ds
+"""
+
+COLUMN_NULL_PROFILE_SQL = """
+WITH m AS (
+    SELECT ds, count(*) AS n,
+           count(*) FILTER (WHERE id_transaction IS NULL) AS id_transaction,
+           count(*) FILTER (WHERE user_id IS NULL) AS user_id,
+           count(*) FILTER (WHERE montant IS NULL OR isnan(montant)) AS montant,
+           count(*) FILTER (WHERE methode_paiement IS NULL) AS methode_paiement,
+           count(*) FILTER (WHERE statut IS NULL) AS statut,
+           count(*) FILTER (WHERE event_timestamp IS NULL) AS event_timestamp
+    FROM quality_batches GROUP BY ds
+), long AS (
+    UNPIVOT m ON id_transaction, user_id, montant, methode_paiement, statut, event_timestamp
+    INTO NAME column_name VALUE missing
+)
+SELECT ds, column_name, missing::BIGINT AS missing, printf('%.2f', missing / n * 100)::DOUBLE AS missing_pct FROM long
+"""

@@ -7,3 +7,12 @@ SELECT topic, "partition", count(*)::BIGINT AS messages,
        min("timestamp") AS first_time, max("timestamp") AS last_time
 FROM tx_messages GROUP BY topic, "partition"
 """
+
+TOP_USERS_BY_MESSAGES_SQL = """
+WITH keyed AS (SELECT decode(key) AS key_text FROM tx_messages),
+total AS (SELECT count(*) AS n FROM keyed),
+counts AS (SELECT key_text, count(*) AS messages FROM keyed WHERE key_text IS NOT NULL GROUP BY key_text)
+SELECT row_number() OVER (ORDER BY messages DESC, key_text)::INTEGER AS rank, key_text, messages::BIGINT AS messages,
+       printf('%.2f', messages / (SELECT n FROM total) * 100)::DOUBLE AS share_pct
+FROM counts ORDER BY messages DESC, key_text LIMIT 10
+"""

@@ -32,6 +32,18 @@ CASES = {
     "flag_high_value": (daily_sql.FLAG_HIGH_VALUE_SQL, daily.flag_high_value),
     "add_tax": (daily_sql.ADD_TAX_SQL, daily.add_tax),
     "offset_coverage": (topic_sql.OFFSET_COVERAGE_SQL, topic.offset_coverage),
+    "load_summary": (daily_sql.LOAD_SUMMARY_SQL, daily.load_summary),
+    "overall_summary": (daily_sql.OVERALL_SUMMARY_SQL, daily.overall_summary),
+    "final_report": (daily_sql.FINAL_REPORT_SQL, daily.final_report),
+    "build_alerts": (daily_sql.BUILD_ALERTS_SQL, daily.build_alerts),
+    "check_row_count_between": (daily_sql.CHECK_ROW_COUNT_BETWEEN_SQL, daily.check_row_count_between),
+    "check_unique_ids": (daily_sql.CHECK_UNIQUE_IDS_SQL, daily.check_unique_ids),
+    "check_amount_range": (daily_sql.CHECK_AMOUNT_RANGE_SQL, daily.check_amount_range),
+    "check_accepted_values": (daily_sql.CHECK_ACCEPTED_VALUES_SQL, daily.check_accepted_values),
+    "check_payment_methods": (daily_sql.CHECK_PAYMENT_METHODS_SQL, daily.check_payment_methods),
+    "daily_tax_totals": (daily_sql.DAILY_TAX_TOTALS_SQL, daily.daily_tax_totals),
+    "column_null_profile": (daily_sql.COLUMN_NULL_PROFILE_SQL, daily.column_null_profile),
+    "top_users_by_messages": (topic_sql.TOP_USERS_BY_MESSAGES_SQL, topic.top_users_by_messages),
 }
 
 
@@ -42,6 +54,8 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
