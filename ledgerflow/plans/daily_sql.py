@@ -271,3 +271,56 @@ WITH m AS (
 )
 SELECT ds, column_name, missing::BIGINT AS missing, printf('%.2f', missing / n * 100)::DOUBLE AS missing_pct FROM long
 """
+
+QUALITY_GATE_SQL = f"""
+WITH days AS ({_QUALITY_DAYS}),
+m AS (
+    SELECT ds, count(*) AS n,
+           count(*) FILTER (WHERE montant IS NULL OR isnan(montant)) AS nulls,
+           count(*) FILTER (WHERE statut IS NULL OR statut NOT IN ('SUCCESS', 'FAILED')) AS bad,
+           bool_or(statut IS NULL) AS bad_null,
+           list_sort(list_distinct(coalesce(list(statut) FILTER (WHERE statut NOT IN ('SUCCESS', 'FAILED')), []))) AS bad_values
+    FROM quality_batches GROUP BY ds
+),
+rules AS (
+    SELECT d.ds, list_filter([
+        CASE WHEN coalesce(n, 0) < 10 THEN 'VOLUME: row_count=' || coalesce(n, 0) || ' < 10' END,
+        CASE WHEN coalesce(nulls, 0) > 0 THEN 'NULLS: ' || nulls || ' null values in ''montant''' END,
+        CASE WHEN coalesce(bad, 0) > 0 THEN 'STATUT: invalid values found: [' || array_to_string(
+            CASE WHEN bad_null THEN ['<NULL>'] ELSE [] END || list_transform(bad_values, lambda x: '''' || x || ''''),
+            ', ') || ']' END
+    ], lambda x: x IS NOT NULL) AS failed_rules
+    FROM days d LEFT JOIN m ON m.ds = d.ds
+)
+SELECT ds, len(failed_rules) = 0 AS passed, failed_rules,
+       CASE WHEN len(failed_rules) > 0 THEN 'Quality gate FAILED — ' || len(failed_rules) || ' rule(s) violated:'
+            || array_to_string(list_transform(failed_rules, lambda x: chr(10) || '  • ' || x), '') END AS error
+FROM rules
+"""
+
+GATE_ROUTE_DISAGREEMENTS_SQL = f"""
+WITH report AS ({QUALITY_REPORT_SQL}),
+m AS (
+    SELECT ds, count(*) FILTER (WHERE montant IS NULL OR isnan(montant)) AS nulls,
+           count(*) FILTER (WHERE statut IS NULL OR statut NOT IN ('SUCCESS', 'FAILED')) AS bad
+    FROM quality_batches GROUP BY ds
+),
+joined AS (
+    SELECT r.*, array_to_string(list_filter([
+               CASE WHEN r.total_rows < 10 THEN 'VOLUME' END,
+               CASE WHEN coalesce(m.nulls, 0) > 0 THEN 'NULLS' END,
+               CASE WHEN coalesce(m.bad, 0) > 0 THEN 'STATUT' END], lambda x: x IS NOT NULL), ',') AS names,
+           CASE WHEN r.total_rows >= 20 AND r.anomaly_rate_pct < 20.0 THEN 'load_to_warehouse' ELSE 'trigger_alert' END AS route
+    FROM report r LEFT JOIN m ON m.ds = r.ds
+)
+SELECT ds, names = '' AS gate_passed, nullif(names, '') AS failures, route, total_rows, anomaly_rate_pct
+FROM joined
+WHERE (names = '') = (route = 'trigger_alert')
+"""
+
+FAILURE_RATE_BY_METHOD_SQL = """
+SELECT ds, methode_paiement, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE statut = 'FAILED')::BIGINT AS failed_rows,
+       printf('%.2f', count(*) FILTER (WHERE statut = 'FAILED') / count(*) * 100)::DOUBLE AS failure_rate_pct
+FROM quality_batches GROUP BY ds, methode_paiement
+"""

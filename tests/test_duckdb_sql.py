@@ -44,6 +44,9 @@ CASES = {
     "daily_tax_totals": (daily_sql.DAILY_TAX_TOTALS_SQL, daily.daily_tax_totals),
     "column_null_profile": (daily_sql.COLUMN_NULL_PROFILE_SQL, daily.column_null_profile),
     "top_users_by_messages": (topic_sql.TOP_USERS_BY_MESSAGES_SQL, topic.top_users_by_messages),
+    "quality_gate": (daily_sql.QUALITY_GATE_SQL, daily.quality_gate),
+    "gate_route_disagreements": (daily_sql.GATE_ROUTE_DISAGREEMENTS_SQL, daily.gate_route_disagreements),
+    "failure_rate_by_method": (daily_sql.FAILURE_RATE_BY_METHOD_SQL, daily.failure_rate_by_method),
 }
 
 
