@@ -1,6 +1,7 @@
 """Every batch report checked against its brute-force version on whole small tables."""
 
 import collections
+import math
 import datetime as dt
 
 import pytest
@@ -390,3 +391,22 @@ def test_hourly_payment_volume(spark, tables):
     ]
     cols = ["hour_start", "hour_end", "rows", "revenue", "success_rows"]
     assert_same(topic.hourly_payment_volume(spark, d).collect(), want, cols)
+
+
+def test_approximate_reports_within_bounds(spark, tables):
+    d, t = tables
+    groups = M.by_day(t["qb"])
+    for r in daily.amount_quantiles_daily(spark, d).collect():
+        values = sorted(x["montant"] for x in groups[r.ds] if not M.missing(x["montant"]))
+        assert r.n == len(values)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            if not values:
+                assert v is None
+                continue
+            k = math.ceil(q * len(values))
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert any(abs(rank - k) <= 0.01 * len(values) for rank in ranks), (r.ds, q, v, k)
+    for r in daily.approx_daily_distinct_users(spark, d).collect():
+        exact = len({x["user_id"] for x in groups[r.ds] if x["user_id"] is not None})
+        assert r.rows == len(groups[r.ds])
+        assert abs(r.approx_users - exact) <= 0.02 * exact
