@@ -1,8 +1,8 @@
 """Every batch report checked against its brute-force version on whole small tables."""
 
 import collections
-import math
 import datetime as dt
+import math
 
 import pytest
 
