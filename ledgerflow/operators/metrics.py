@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
     above,
-    taxed_amount,
     exact_amount,
     exact_mean,
     is_missing,
     present_amount,
     round_exact,
+    taxed_amount,
 )
 from ledgerflow.functions.amounts import AMOUNT_DECIMAL
 from ledgerflow.operators.enrich import ACCEPTED_STATUSES, is_accepted
