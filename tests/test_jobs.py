@@ -231,3 +231,16 @@ def test_each_micro_batch_shares_one_processing_time(spark, tmp_path):
     per_batch = spark.read.parquet(table).groupBy("processing_timestamp").count().collect()
     assert len(per_batch) == 3
     assert sum(r["count"] for r in per_batch) == messages.count()
+
+
+def test_published_messages_ingest_back_to_the_batch_rows(spark, tmp_path):
+    from ledgerflow.sources.stream import write_messages
+
+    topic_dir = str(tmp_path / "topic")
+    write_messages(quality_batches(spark, odd()), topic_dir, format="parquet")
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "cp")
+    run_ingest_once(spark, f"{topic_dir}/partition=*", table, checkpoint, source_format="parquet",
+                    source_options={"basePath": topic_dir})
+    ingested = [{**r.asDict(), "ds": None} for r in spark.read.parquet(table).collect()]
+    source = [{**r, "ds": None} for r in M.load(odd(), "quality_batches")]
+    assert _batch_bag(ingested) == _batch_bag(source)
