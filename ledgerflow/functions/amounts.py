@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.constants import TAX_FACTOR
+
 # Decimal type of one amount inside an exact sum: long-backed (precision 18),
 # six decimals, amounts up to a trillion.
 AMOUNT_DECIMAL = T.DecimalType(18, 6)
@@ -56,7 +58,7 @@ def exact_mean(decimal_sum: Column, count: Column) -> Column:
     return F.try_divide(decimal_sum, count).cast("double")
 
 
-def taxed_amount(col: Column | str, factor: float = 1.2) -> Column:
+def taxed_amount(col: Column | str, factor: float = TAX_FACTOR) -> Column:
     """Amount with tax, to cents: (montant * factor * 100) rounded half-even / 100.
 
     Computed in double arithmetic, as pandas does; NULL stays NULL, NaN stays NaN.

@@ -12,17 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow import constants as C
+from ledgerflow.constants import ACCEPTED_STATUSES
 from ledgerflow.functions import above, clock_text, event_day, taxed_amount
 
-ACCEPTED_STATUSES = ("SUCCESS", "FAILED")
 
-
-def add_tax(rows: DataFrame, factor: float = 1.2, col: str = "montant") -> DataFrame:
+def add_tax(rows: DataFrame, factor: float = C.TAX_FACTOR, col: str = "montant") -> DataFrame:
     """Add ``montant_ttc``: the amount with tax, rounded to cents half-even."""
     return rows.withColumn("montant_ttc", taxed_amount(col, factor))
 
 
-def flag_high_value(rows: DataFrame, threshold: float = 300, col: str = "montant") -> DataFrame:
+def flag_high_value(rows: DataFrame, threshold: float = C.HIGH_VALUE_ABOVE, col: str = "montant") -> DataFrame:
     """Add ``is_high_value``: amount strictly above ``threshold``; false when missing."""
     return rows.withColumn("is_high_value", above(col, threshold))
 
@@ -35,8 +35,8 @@ def stamp_processed_at(rows: DataFrame, now: dt.datetime | str | None = None) ->
 def transform_batch(
     rows: DataFrame,
     now: dt.datetime | str | None = None,
-    factor: float = 1.2,
-    threshold: float = 300,
+    factor: float = C.TAX_FACTOR,
+    threshold: float = C.HIGH_VALUE_ABOVE,
 ) -> DataFrame:
     """Enrich batch rows with ``montant_ttc``, ``is_high_value`` and ``processed_at``."""
     return stamp_processed_at(flag_high_value(add_tax(rows, factor), threshold), now)
@@ -52,7 +52,7 @@ def filter_invalid_rows(rows: DataFrame, col: str = "statut", allowed: Sequence[
     return rows.where(~is_accepted(col, allowed))
 
 
-def list_anomalies(rows: DataFrame, threshold: float = 400, col: str = "montant") -> DataFrame:
+def list_anomalies(rows: DataFrame, threshold: float = C.ANOMALY_ABOVE, col: str = "montant") -> DataFrame:
     """Rows whose amount is strictly above ``threshold``; missing never qualifies."""
     return rows.where(above(col, threshold))
 

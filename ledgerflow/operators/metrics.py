@@ -30,7 +30,9 @@ from ledgerflow.functions import (
     taxed_amount,
 )
 from ledgerflow.functions.amounts import AMOUNT_DECIMAL
-from ledgerflow.operators.enrich import ACCEPTED_STATUSES, is_accepted
+from ledgerflow import constants as C
+from ledgerflow.constants import ACCEPTED_STATUSES
+from ledgerflow.operators.enrich import is_accepted
 from ledgerflow.schemas import TRANSACTION_FIELDS
 
 BY_DAY = ("ds",)
@@ -51,10 +53,10 @@ def _revenue(decimal_sum: Column) -> Column:
 
 
 def _success() -> Column:
-    return F.coalesce(F.col("statut") == F.lit("SUCCESS"), F.lit(False))
+    return F.coalesce(F.col("statut") == F.lit(C.SUCCESS), F.lit(False))
 
 
-def batch_counts(rows: DataFrame, threshold: float = 300, by: Sequence[str] = BY_DAY) -> DataFrame:
+def batch_counts(rows: DataFrame, threshold: float = C.HIGH_VALUE_ABOVE, by: Sequence[str] = BY_DAY) -> DataFrame:
     """Rows and high-value rows (amount strictly above ``threshold``) per day."""
     return rows.groupBy(*by).agg(
         _count().alias("rows"),
@@ -81,7 +83,7 @@ def success_rate(rows: DataFrame, digits: int = 1, by: Sequence[str] = BY_DAY) -
     return rows.groupBy(*by).agg(percent(_count(_success()), _count(), digits).alias("success_rate_pct"))
 
 
-def anomaly_rate(rows: DataFrame, threshold: float = 400, by: Sequence[str] = BY_DAY) -> DataFrame:
+def anomaly_rate(rows: DataFrame, threshold: float = C.ANOMALY_ABOVE, by: Sequence[str] = BY_DAY) -> DataFrame:
     """Count of amounts strictly above ``threshold`` and their R2 share of all rows."""
     anomalies = _count(above("montant", threshold))
     return rows.groupBy(*by).agg(
@@ -167,7 +169,7 @@ def overall_summary(rows: DataFrame, method: str = "methode_paiement") -> DataFr
 def quality_report(
     rows: DataFrame,
     days: DataFrame | None = None,
-    anomaly_threshold: float = 400,
+    anomaly_threshold: float = C.ANOMALY_ABOVE,
     by: Sequence[str] = BY_DAY,
 ) -> DataFrame:
     """Per-day quality profile.
@@ -222,7 +224,7 @@ def breakdown(rows: DataFrame, col: str, by: Sequence[str] = BY_DAY) -> DataFram
     )
 
 
-def daily_tax_totals(rows: DataFrame, factor: float = 1.2, by: Sequence[str] = BY_DAY) -> DataFrame:
+def daily_tax_totals(rows: DataFrame, factor: float = C.TAX_FACTOR, by: Sequence[str] = BY_DAY) -> DataFrame:
     """R2 revenue before tax and R2 revenue after tax (summing per-row taxed cents)."""
     taxed = taxed_amount(present_amount("montant"), factor).try_cast(AMOUNT_DECIMAL)
     return rows.groupBy(*by).agg(
@@ -312,7 +314,7 @@ def failure_rate_by_method(rows: DataFrame, method: str = "methode_paiement", by
     A failed row has status exactly 'FAILED'; invalid statuses count as rows
     but not as failures. Rising rates point at a failing payment provider.
     """
-    failed = _count(F.coalesce(F.col("statut") == F.lit("FAILED"), F.lit(False)))
+    failed = _count(F.coalesce(F.col("statut") == F.lit(C.FAILED), F.lit(False)))
     return rows.groupBy(*by, method).agg(
         _count().alias("rows"),
         failed.alias("failed_rows"),

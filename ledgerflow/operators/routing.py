@@ -15,49 +15,38 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow import constants as C
+from ledgerflow.constants import ALERT, LOAD
 from ledgerflow.functions import clock_text, decimal_text
-from ledgerflow.functions.text import literal_text
+from ledgerflow.functions.text import fill
 from ledgerflow.schemas import REPORT
 
-LOAD = "load_to_warehouse"
-ALERT = "trigger_alert"
-
 
 def _threshold_text(value: float) -> str:
+    """A threshold as written in reasons: 20.0 as '20', 12.5 as '12.5'."""
     return f"{value:g}"
 
 
-def add_route(report: DataFrame, min_rows: int = 20, max_rate: float = 20.0) -> DataFrame:
+def add_route(report: DataFrame, min_rows: int = C.LOAD_MIN_ROWS, max_rate: float = C.MAX_ANOMALY_RATE_PCT) -> DataFrame:
     """Add ``route`` to a quality report (compares the rounded anomaly rate)."""
     loads = (F.col("total_rows") >= F.lit(min_rows)) & (F.col("anomaly_rate_pct") < F.lit(max_rate))
     return report.withColumn("route", F.when(loads, F.lit(LOAD)).otherwise(F.lit(ALERT)))
 
 
-def severity(high_below: int = 10) -> Column:
+def severity(high_below: int = C.HIGH_SEVERITY_BELOW_ROWS) -> Column:
     """'HIGH' for an alerted day below ``high_below`` rows, 'MEDIUM' for other alerts, NULL when loaded."""
-    return F.when(F.col("route") == F.lit(ALERT), F.when(F.col("total_rows") < F.lit(high_below), "HIGH").otherwise("MEDIUM"))
+    level = F.when(F.col("total_rows") < F.lit(high_below), F.lit(C.HIGH)).otherwise(F.lit(C.MEDIUM))
+    return F.when(F.col("route") == F.lit(ALERT), level)
 
 
-def alert_reasons(min_rows: int = 20, max_rate: float = 20.0) -> Column:
+def alert_reasons(min_rows: int = C.LOAD_MIN_ROWS, max_rate: float = C.MAX_ANOMALY_RATE_PCT) -> Column:
     """Reasons for an alert, in order: low volume, then high anomaly rate."""
+    low = fill(C.LOW_VOLUME_REASON, n=F.col("total_rows"), min_rows=min_rows)
+    high = fill(C.HIGH_RATE_REASON, rate=decimal_text("anomaly_rate_pct", 2), max_rate=_threshold_text(max_rate))
     return F.array_compact(
         F.array(
-            F.when(
-                F.col("total_rows") < F.lit(min_rows),
-                F.concat(
-                    F.lit("Low volume: "),
-                    F.col("total_rows").cast("string"),
-                    F.lit(f" rows (min {literal_text(min_rows)})"),
-                ),
-            ),
-            F.when(
-                F.col("anomaly_rate_pct") >= F.lit(max_rate),
-                F.concat(
-                    F.lit("High anomaly rate: "),
-                    decimal_text("anomaly_rate_pct", 2),
-                    F.lit(f"% (max {_threshold_text(max_rate)}%)"),
-                ),
-            ),
+            F.when(F.col("total_rows") < F.lit(min_rows), low),
+            F.when(F.col("anomaly_rate_pct") >= F.lit(max_rate), high),
         )
     )
 
@@ -67,7 +56,12 @@ def route_batches(routes: DataFrame) -> DataFrame:
     return routes.select("ds", "total_rows", "anomaly_rate_pct", "route")
 
 
-def build_alerts(routes: DataFrame, high_below: int = 10, min_rows: int = 20, max_rate: float = 20.0) -> DataFrame:
+def build_alerts(
+    routes: DataFrame,
+    high_below: int = C.HIGH_SEVERITY_BELOW_ROWS,
+    min_rows: int = C.LOAD_MIN_ROWS,
+    max_rate: float = C.MAX_ANOMALY_RATE_PCT,
+) -> DataFrame:
     """One alert per day routed to the alert branch: severity and reasons."""
     return routes.where(F.col("route") == F.lit(ALERT)).select(
         "ds",
@@ -90,7 +84,7 @@ def final_report(routes: DataFrame) -> DataFrame:
     )
 
 
-def routing_outcome(routes: DataFrame, high_below: int = 10) -> DataFrame:
+def routing_outcome(routes: DataFrame, high_below: int = C.HIGH_SEVERITY_BELOW_ROWS) -> DataFrame:
     """Route, figures and alert severity per day (NULL severity when loaded)."""
     return routes.select(
         "ds",
@@ -110,7 +104,7 @@ def _report_struct() -> Column:
 def load_manifests(routes: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
     """One manifest per loaded day: ``status, ds, report, loaded_at``."""
     return routes.where(F.col("route") == F.lit(LOAD)).select(
-        F.lit("LOADED").alias("status"),
+        F.lit(C.LOADED).alias("status"),
         "ds",
         _report_struct().alias("report"),
         clock_text(now).alias("loaded_at"),
@@ -120,9 +114,9 @@ def load_manifests(routes: DataFrame, now: dt.datetime | str | None = None) -> D
 def alert_records(
     routes: DataFrame,
     now: dt.datetime | str | None = None,
-    high_below: int = 10,
-    min_rows: int = 20,
-    max_rate: float = 20.0,
+    high_below: int = C.HIGH_SEVERITY_BELOW_ROWS,
+    min_rows: int = C.LOAD_MIN_ROWS,
+    max_rate: float = C.MAX_ANOMALY_RATE_PCT,
 ) -> DataFrame:
     """One alert record per alerted day: ``severity, ds, reason, report, alerted_at``."""
     return routes.where(F.col("route") == F.lit(ALERT)).select(

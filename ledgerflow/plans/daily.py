@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow import constants as C
 from ledgerflow.operators import enrich, metrics, quality, routing
 from ledgerflow.plans.etl import DEFAULT_NOW
 from ledgerflow.sources.tables import batch_calendar, calendar_days, quality_batches
@@ -221,7 +222,7 @@ def gate_route_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = quality.gate_measures(
         _rows(spark, data_dir),
         _days(spark, data_dir),
-        extra=[F.count_if(above("montant", 400)).alias("anomaly_count")],
+        extra=[F.count_if(above("montant", C.ANOMALY_ABOVE)).alias("anomaly_count")],
     )
     report = measures.select(
         "*",
@@ -230,8 +231,8 @@ def gate_route_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     routed = routing.add_route(report)
     gate_passed = quality.gate_passed()
-    disagree = (gate_passed & (F.col("route") == F.lit(routing.ALERT))) | (
-        ~gate_passed & (F.col("route") == F.lit(routing.LOAD))
+    disagree = (gate_passed & (F.col("route") == F.lit(C.ALERT))) | (
+        ~gate_passed & (F.col("route") == F.lit(C.LOAD))
     )
     return routed.where(disagree).select(
         "ds",

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow import constants as C
 from ledgerflow.operators.enrich import transform_batch
 from ledgerflow.operators.metrics import load_summary, quality_report
 from ledgerflow.operators.quality import enforce_gate, failure_names, gate_error, gate_measures, gate_passed
@@ -46,7 +47,7 @@ def run_etl(
     out_dir: str,
     now: dt.datetime | str | None = None,
     dates: Sequence[dt.date | str] | None = None,
-    minimum: int = 10,
+    minimum: int = C.GATE_MIN_ROWS,
     raise_on_failure: bool = False,
 ) -> DataFrame:
     """Run the daily ETL over landing files and return one row per expected day.

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow import constants as C
 from ledgerflow.operators import metrics, routing
 from ledgerflow.plans.etl import DEFAULT_NOW
 from ledgerflow.plans.joins import keep_days
@@ -28,8 +29,8 @@ def write_routes(
     rows: DataFrame,
     days: DataFrame,
     out_dir: str,
-    min_rows: int = 20,
-    max_rate: float = 20.0,
+    min_rows: int = C.LOAD_MIN_ROWS,
+    max_rate: float = C.MAX_ANOMALY_RATE_PCT,
 ) -> DataFrame:
     """Write the routed quality report to ``{out_dir}/report`` and read it back."""
     routes = routing.add_route(metrics.quality_report(rows, days), min_rows, max_rate)
@@ -47,9 +48,9 @@ def write_alerts(
     routes: DataFrame,
     out_dir: str,
     now: dt.datetime | str | None = None,
-    high_below: int = 10,
-    min_rows: int = 20,
-    max_rate: float = 20.0,
+    high_below: int = C.HIGH_SEVERITY_BELOW_ROWS,
+    min_rows: int = C.LOAD_MIN_ROWS,
+    max_rate: float = C.MAX_ANOMALY_RATE_PCT,
 ) -> None:
     """Write one JSON alert per alerted day to ``{out_dir}/alerts/ds=.../``."""
     sinks.write_json_lines(routing.alert_records(routes, now, high_below, min_rows, max_rate), f"{out_dir}/alerts")
@@ -60,7 +61,7 @@ def load_rows(rows: DataFrame, routes: DataFrame, out_dir: str) -> None:
 
     A reloaded day is replaced, never appended to.
     """
-    loaded_days = routes.where(F.col("route") == F.lit(routing.LOAD))
+    loaded_days = routes.where(F.col("route") == F.lit(C.LOAD))
     loaded = keep_days(rows, loaded_days)
     sinks.write_parquet(loaded, f"{out_dir}/warehouse")
 
@@ -71,9 +72,9 @@ def run_quality_routing(
     days: DataFrame,
     out_dir: str,
     now: dt.datetime | str | None = None,
-    min_rows: int = 20,
-    max_rate: float = 20.0,
-    high_below: int = 10,
+    min_rows: int = C.LOAD_MIN_ROWS,
+    max_rate: float = C.MAX_ANOMALY_RATE_PCT,
+    high_below: int = C.HIGH_SEVERITY_BELOW_ROWS,
 ) -> DataFrame:
     """Route every day, write manifests, alerts and loaded rows; return the outcome per day."""
     routes = write_routes(spark, rows, days, out_dir, min_rows, max_rate)

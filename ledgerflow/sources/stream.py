@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.constants import TOPIC
 from ledgerflow.schemas import MESSAGE
 from ledgerflow.sources.messages import encode_messages
 
@@ -49,7 +50,7 @@ def write_messages(
     rows: DataFrame,
     target: str,
     format: str = "kafka",
-    topic: str = "shop_transactions",
+    topic: str = TOPIC,
     num_partitions: int = 12,
     **options: str,
 ) -> None:
