@@ -244,3 +244,31 @@ def test_published_messages_ingest_back_to_the_batch_rows(spark, tmp_path):
     ingested = [{**r.asDict(), "ds": None} for r in spark.read.parquet(table).collect()]
     source = [{**r, "ds": None} for r in M.load(odd(), "quality_batches")]
     assert _batch_bag(ingested) == _batch_bag(source)
+
+
+def test_running_revenue_adds_new_arrivals(spark, tmp_path):
+    messages = tx_messages(spark, odd())
+    source = str(tmp_path / "topic")
+    totals, checkpoint = str(tmp_path / "totals"), str(tmp_path / "cp")
+    early = F.col("partition") < 6
+    messages.where(early).write.parquet(f"{source}/part=1")
+
+    def run():
+        q = start_running_revenue(spark, f"{source}/part=*", totals, checkpoint, source_format="parquet",
+                                  available_now=True, source_options={"basePath": source})
+        q.awaitTermination()
+
+    run()
+    first = {(r.ds, r.methode_paiement): r.rows for r in current_revenue(spark, totals).collect()}
+    messages.where(~early).write.parquet(f"{source}/part=2")
+    run()
+    got = current_revenue(spark, totals).collect()
+    groups = collections.defaultdict(list)
+    for m in M.load(odd(), "tx_messages"):
+        x = M.decode(m["value"])
+        ev = M.parse_time(x["event_timestamp"])
+        if ev is not None:
+            groups[(ev.date(), x["methode_paiement"])].append(x["montant"])
+    want = [{"ds": k[0], "methode_paiement": k[1], "rows": len(v), "revenue": round(float(M.exact_sum(v)), 2)} for k, v in groups.items()]
+    assert_same(got, want, ["ds", "methode_paiement", "rows", "revenue"])
+    assert sum(first.values()) < sum(r.rows for r in got)
