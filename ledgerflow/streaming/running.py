@@ -1,10 +1,11 @@
 """Running per-day, per-method counts and revenue over the payment stream.
 
 A streaming aggregation keeps the totals in Spark's checkpointed state
-store. Each micro-batch emits only the groups it changed (update mode) into
-its own epoch folder; rewriting an epoch on replay gives the same folder,
-so a restart never double counts. The current totals are the latest epoch's
-row for each group.
+store: one row per (event day, method), so the state stays small. Each
+micro-batch writes the complete current totals into its own epoch folder;
+replaying an epoch after a failure rewrites the same folder, so a restart
+never double counts. Readers open only the latest epoch, so reading costs
+the same however long the stream has run.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def start_running_revenue(
     available_now: bool = False,
     source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start the running-totals stream; each micro-batch writes its changed groups."""
+    """Start the running-totals stream; each micro-batch writes the complete totals."""
     stream = read_message_stream(spark, source, source_format, **(source_options or {}))
     totals = running_totals(decode_messages(stream, keep=()))
 
@@ -47,7 +48,7 @@ def start_running_revenue(
         changed.write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch_id}")
 
     writer = (
-        totals.writeStream.outputMode("update")
+        totals.writeStream.outputMode("complete")
         .foreachBatch(write_epoch)
         .option("checkpointLocation", checkpoint_path)
     )
@@ -57,13 +58,16 @@ def start_running_revenue(
 
 
 def current_revenue(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Current totals: the latest epoch's counts per group, revenue rounded R2."""
+    """Current totals from the latest epoch folder, revenue rounded R2.
+
+    Only the epoch numbers (folder names) are read to find the latest; the
+    filter on it prunes every other epoch folder from the scan.
+    """
     epochs = spark.read.parquet(totals_path)
-    latest = epochs.groupBy(*GROUP).agg(
-        F.max_by(F.struct("rows", "amount_sum"), F.col("epoch")).alias("_t")
-    )
-    return latest.select(
+    latest = epochs.agg(F.max("epoch")).first()[0]
+    snapshot = epochs.where(F.col("epoch") == F.lit(latest))
+    return snapshot.select(
         *GROUP,
-        F.col("_t.rows").cast("long").alias("rows"),
-        round_exact(F.coalesce(F.col("_t.amount_sum").cast("double"), F.lit(0.0)), 2).alias("revenue"),
+        F.col("rows").cast("long").alias("rows"),
+        round_exact(F.coalesce(F.col("amount_sum").cast("double"), F.lit(0.0)), 2).alias("revenue"),
     )
