@@ -109,3 +109,31 @@ def test_landing_parsing_matches_model(spark, contents):
         for name in M.FIELDS:
             assert _same(g[name], w[name]), (name, g, w)
     assert {r.file_name for r in invalid_landing_files(df).collect()} == {f["file_name"] for f in want_bad}
+
+
+@st.composite
+def event_times(draw):
+    """Made-up event time texts near the ISO-8601 form, valid or not."""
+    y = draw(st.integers(1999, 2031))
+    mo = draw(st.integers(0, 13))
+    d = draw(st.integers(0, 32))
+    h = draw(st.integers(0, 25))
+    mi = draw(st.integers(0, 61))
+    s = draw(st.integers(0, 61))
+    sep = draw(st.sampled_from(["T", " ", "t", "  ", "_"]))
+    frac = draw(st.sampled_from(["", ".5", ".123456", ".1234567", ".", ".000000"]))
+    zone = draw(st.sampled_from(["", "Z", "+02:00", "-05:30", "+0200", "z", "UTC"]))
+    text = f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}"
+    return draw(st.sampled_from([text, text, text, f"{d:02d}/{mo:02d}/{y:04d} {h:02d}:{mi:02d}:{s:02d}", "", f" {text}"]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(event_times(), min_size=1, max_size=100))
+def test_event_time_parsing_matches_model(spark, texts):
+    from ledgerflow.functions import parse_event_time
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(parse_event_time("t")).collect()]
+    for text, value in zip(texts, got):
+        want = M.parse_time(text)
+        assert value == (None if want is None else want.replace(tzinfo=None)), text
