@@ -272,3 +272,25 @@ def test_running_revenue_adds_new_arrivals(spark, tmp_path):
     want = [{"ds": k[0], "methode_paiement": k[1], "rows": len(v), "revenue": round(float(M.exact_sum(v)), 2)} for k, v in groups.items()]
     assert_same(got, want, ["ds", "methode_paiement", "rows", "revenue"])
     assert sum(first.values()) < sum(r.rows for r in got)
+
+
+def test_routing_rerun_replaces_only_its_days(spark, tmp_path):
+    d = small()
+    rows, days = quality_batches(spark, d), calendar_days(batch_calendar(spark, d), "quality")
+    out_dir = str(tmp_path / "routing")
+    first = dt.datetime(2026, 7, 1, 6, 0, 0)
+    outcome = {r.ds: r.route for r in quality_routing.run_quality_routing(spark, rows, days, out_dir, now=first).collect()}
+    loaded = sorted(ds for ds, route in outcome.items() if route == "load_to_warehouse")
+    alerted = sorted(ds for ds, route in outcome.items() if route == "trigger_alert")
+    rerun_days = [loaded[0], alerted[0]]
+    second = dt.datetime(2026, 7, 2, 6, 0, 0)
+    quality_routing.run_quality_routing(
+        spark, rows.where(F.col("ds").isin(rerun_days)), days.where(F.col("ds").isin(rerun_days)), out_dir, now=second
+    )
+    manifests = {m.ds: m.loaded_at for m in spark.read.json(f"{out_dir}/manifests").collect()}
+    alerts = {a.ds: a.alerted_at for a in spark.read.json(f"{out_dir}/alerts").collect()}
+    assert set(manifests) == set(loaded) and set(alerts) == set(alerted)
+    for ds, stamp in {**manifests, **alerts}.items():
+        assert stamp == ("2026-07-02T06:00:00" if ds in rerun_days else "2026-07-01T06:00:00")
+    warehouse = spark.read.parquet(f"{out_dir}/warehouse")
+    assert warehouse.count() == sum(1 for x in M.load(d, "quality_batches") if x["ds"] in set(loaded))
