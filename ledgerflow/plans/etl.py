@@ -25,6 +25,7 @@ from ledgerflow.session import new_run_dir
 from ledgerflow.sources import files as sinks
 from ledgerflow.sources.landing import (
     invalid_landing_files,
+    landing_inventory,
     landing_records,
     parse_landing_files,
     records_of,
@@ -157,6 +158,11 @@ def etl_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(landing_records(landing), days)
 
 
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: files, readable and unreadable files, records and write times."""
+    return landing_inventory(etl_raw_files(spark, data_dir))
+
+
 def missing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled (flow, day) pairs that received no rows at all.
 

@@ -410,3 +410,19 @@ def test_approximate_reports_within_bounds(spark, tables):
         exact = len({x["user_id"] for x in groups[r.ds] if x["user_id"] is not None})
         assert r.rows == len(groups[r.ds])
         assert abs(r.approx_users - exact) <= 0.02 * exact
+
+
+def test_landing_file_inventory(spark, tables):
+    d, t = tables
+    by_day = collections.defaultdict(list)
+    for f in t["files"]:
+        by_day[f["ds"]].append(f)
+    want = []
+    for ds, fs in by_day.items():
+        records, bad = M.landing_records(fs)
+        want.append({"ds": ds, "files": len(fs), "readable_files": len(fs) - len(bad), "unreadable_files": len(bad),
+                     "records": len(records), "first_written_at": min(f["written_at"] for f in fs).replace(tzinfo=None),
+                     "last_written_at": max(f["written_at"] for f in fs).replace(tzinfo=None)})
+    cols = ["ds", "files", "readable_files", "unreadable_files", "records", "first_written_at", "last_written_at"]
+    got = [{**r.asDict()} for r in etl.landing_file_inventory(spark, d).collect()]
+    assert_same(got, want, cols)

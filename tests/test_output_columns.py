@@ -74,6 +74,7 @@ OUTPUTS = [
     (files.stream_to_daily_files, "ds date, id_transaction string, user_id int, montant double, methode_paiement string, statut string, event_timestamp string"),
     (daily.failure_rate_by_method, "ds date, methode_paiement string, rows bigint, failed_rows bigint, failure_rate_pct double"),
     (topic.hourly_payment_volume, "hour_start timestamp, hour_end timestamp, rows bigint, revenue double, success_rows bigint"),
+    (etl.landing_file_inventory, "ds date, files bigint, readable_files bigint, unreadable_files bigint, records bigint, first_written_at timestamp, last_written_at timestamp"),
 ]
 
 
