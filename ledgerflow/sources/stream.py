@@ -18,7 +18,13 @@ from ledgerflow.sources.messages import encode_messages
 
 
 def kafka_source_options(topic: str, **options: str) -> dict[str, str]:
-    """Options of the Kafka source: one topic, earliest offsets, tolerate lost offsets."""
+    """Options of the Kafka source: one topic, earliest offsets, tolerate lost offsets.
+
+    On a large topic also pass ``minPartitions`` (split each topic
+    partition's offset range over more tasks; ingest needs no per-partition
+    order) and ``maxOffsetsPerTrigger`` (bound each micro-batch, so a
+    restart after a long stop does not read the whole backlog at once).
+    """
     return {"subscribe": topic, "startingOffsets": "earliest", "failOnDataLoss": "false", **options}
 
 
