@@ -80,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     routing = sub.add_parser("routing", help="daily quality routing: manifests, alerts, loaded rows")
     routing.add_argument("--data-dir", required=True)
     routing.add_argument("--out", required=True)
+    routing.add_argument("--dates", nargs="*", help="only these days (YYYY-MM-DD); others are left as written")
     routing.add_argument("--now")
 
     ingest = sub.add_parser("ingest", help="stream the topic into the ingested table")
@@ -119,16 +120,17 @@ def main(argv: list[str] | None = None) -> int:
         )
         result.show(truncate=False)
     elif args.command == "routing":
+        from pyspark.sql import functions as F
+
         from ledgerflow.plans.quality_routing import run_quality_routing
         from ledgerflow.sources.tables import batch_calendar, calendar_days, quality_batches
 
-        outcome = run_quality_routing(
-            spark,
-            quality_batches(spark, args.data_dir),
-            calendar_days(batch_calendar(spark, args.data_dir), "quality"),
-            args.out,
-            now=now,
-        )
+        rows = quality_batches(spark, args.data_dir)
+        days = calendar_days(batch_calendar(spark, args.data_dir), "quality")
+        if args.dates:
+            wanted = [dt.date.fromisoformat(d) for d in args.dates]
+            rows, days = rows.where(F.col("ds").isin(wanted)), days.where(F.col("ds").isin(wanted))
+        outcome = run_quality_routing(spark, rows, days, args.out, now=now)
         outcome.show(truncate=False)
     elif args.command == "ingest":
         from ledgerflow.streaming.ingest import ingest_stream
