@@ -64,7 +64,7 @@ def _same(a, b):
     return a == b
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, derandomize=True, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(message_values(), min_size=1, max_size=80))
 def test_message_decoding_matches_model(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value binary")
@@ -93,7 +93,7 @@ def landing_contents(draw):
     return "  [ ]  "
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, derandomize=True, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(landing_contents(), min_size=1, max_size=12))
 def test_landing_parsing_matches_model(spark, contents):
     import datetime as dt
@@ -127,7 +127,7 @@ def event_times(draw):
     return draw(st.sampled_from([text, text, text, f"{d:02d}/{mo:02d}/{y:04d} {h:02d}:{mi:02d}:{s:02d}", "", f" {text}"]))
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, derandomize=True, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(event_times(), min_size=1, max_size=100))
 def test_event_time_parsing_matches_model(spark, texts):
     from ledgerflow.functions import parse_event_time
