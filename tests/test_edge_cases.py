@@ -64,6 +64,10 @@ def test_summary_cases(spark):
     assert s.total_revenue == 150.0 and s.avg_montant == 30.0 and s.total_transactions == 7
     assert s.top_payment_method == "Virement"
     assert s.success_rate_pct == round(2 / 7 * 100, 1)
+    revenue = metrics.total_revenue(batch(spark, [(10.0, "SUCCESS", "x", "t"), (20.0, "FAILED", "x", "t"), (None, "SUCCESS", "x", "t")]))
+    assert revenue.collect()[0].total_revenue == 30.0
+    nothing = metrics.load_summary(batch(spark, [(None, "SUCCESS", None, None), (NAN, "FAILED", None, None)])).collect()[0]
+    assert nothing.total_revenue == 0.0 and nothing.avg_montant is None and nothing.top_payment_method is None
     avg = metrics.average_amount(batch(spark, [(2.67, "SUCCESS", "x", "t"), (2.68, "SUCCESS", "x", "t")])).collect()[0]
     assert avg.avg_montant == 2.67
     one_in_16 = batch(spark, [(10.0, "SUCCESS" if i == 0 else "FAILED", "x", "t") for i in range(16)])
