@@ -9,11 +9,14 @@ batches and Catalyst plans the work.
 
 Layout:
 
+* ``constants``  thresholds, accepted values, route names and message texts
 * ``functions``  column expressions (rounding, amounts, time parsing, text)
 * ``sources``    table, message, landing-file and CSV/JSON readers and writers
 * ``operators``  enrichment, metrics, quality rules, routing, topic reports
 * ``plans``      end-to-end jobs over a folder of tables
 * ``streaming``  Structured Streaming ingest and running totals
+
+Run jobs from Python or with ``python -m ledgerflow`` (see the README).
 """
 
 from ledgerflow.session import build_session, scratch_root
