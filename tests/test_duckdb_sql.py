@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from ledgerflow.plans import daily, daily_sql, topic, topic_sql
+from ledgerflow.plans import daily, daily_sql, etl, etl_sql, topic, topic_sql
 
 TABLES = ["quality_batches", "batch_calendar", "tx_messages", "etl_raw_files"]
 
@@ -47,6 +47,8 @@ CASES = {
     "quality_gate": (daily_sql.QUALITY_GATE_SQL, daily.quality_gate),
     "gate_route_disagreements": (daily_sql.GATE_ROUTE_DISAGREEMENTS_SQL, daily.gate_route_disagreements),
     "failure_rate_by_method": (daily_sql.FAILURE_RATE_BY_METHOD_SQL, daily.failure_rate_by_method),
+    "read_raw_batch_files": (etl_sql.READ_RAW_BATCH_FILES_SQL, etl.read_raw_batch_files),
+    "invalid_batch_files": (etl_sql.INVALID_BATCH_FILES_SQL, etl.invalid_batch_files),
 }
 
 
