@@ -77,15 +77,17 @@ SELECT d.ds, r.method AS top_payment_method, coalesce(r.n, 0)::BIGINT AS method_
 FROM (SELECT DISTINCT ds FROM quality_batches) d LEFT JOIN ranked r ON r.ds = d.ds AND r.rk = 1
 """
 
-QUALITY_REPORT_SQL = f"""
-WITH days AS (SELECT DISTINCT ds FROM batch_calendar WHERE flow = 'quality' AND ds IS NOT NULL),
+def quality_report_sql(rows: str = "quality_batches", flow: str = "quality") -> str:
+    """The per-day quality report of every scheduled ``flow`` day over the rows of ``rows``."""
+    return f"""
+WITH days AS (SELECT DISTINCT ds FROM batch_calendar WHERE flow = '{flow}' AND ds IS NOT NULL),
 m AS (
     SELECT ds, count(*) AS n,
            count(*) FILTER (WHERE montant IS NULL OR isnan(montant)) AS missing,
            count(*) FILTER (WHERE {_PRESENT} > 400) AS anomalies,
            count(*) FILTER (WHERE statut = 'SUCCESS') AS successes,
            sum({_EXACT}) AS amount_sum, count({_PRESENT}) AS amounts
-    FROM quality_batches GROUP BY ds
+    FROM {rows} GROUP BY ds
 )
 SELECT d.ds, coalesce(n, 0)::BIGINT AS total_rows,
        CASE WHEN n > 0 THEN printf('%.2f', missing / n * 100)::DOUBLE ELSE 0.0 END AS null_pct,
@@ -96,6 +98,9 @@ SELECT d.ds, coalesce(n, 0)::BIGINT AS total_rows,
 FROM days d LEFT JOIN m ON m.ds = d.ds
 """
 
+
+QUALITY_REPORT_SQL = quality_report_sql()
+
 ROUTE_BATCHES_SQL = f"""
 SELECT ds, total_rows, anomaly_rate_pct,
        CASE WHEN total_rows >= 20 AND anomaly_rate_pct < 20.0 THEN 'load_to_warehouse' ELSE 'trigger_alert' END AS route

@@ -1,5 +1,7 @@
 """DuckDB SQL (independent of Spark) stating what landing-file reports in :mod:`ledgerflow.plans.etl` return."""
 
+from ledgerflow.plans.daily_sql import quality_report_sql
+
 # Files whose whole content is one JSON array.
 _ARRAY_FILES = """
     SELECT ds, file_name, content FROM etl_raw_files
@@ -34,3 +36,15 @@ INVALID_BATCH_FILES_SQL = """
 SELECT file_name, ds, written_at FROM etl_raw_files
 WHERE NOT coalesce(json_valid(content) AND json_type(CASE WHEN json_valid(content) THEN content END) = 'ARRAY', false)
 """
+
+ETL_QUALITY_REPORT_SQL = quality_report_sql(rows=f"({READ_RAW_BATCH_FILES_SQL}) records", flow="etl")
+
+MISSING_BATCHES_SQL = f"""
+WITH calendar AS (SELECT DISTINCT flow, ds FROM batch_calendar WHERE ds IS NOT NULL),
+present AS (
+    SELECT DISTINCT 'quality' AS flow, ds FROM quality_batches
+    UNION
+    SELECT DISTINCT 'etl' AS flow, ds FROM ({READ_RAW_BATCH_FILES_SQL}) records
+)
+SELECT c.flow, c.ds FROM calendar c ANTI JOIN present p ON c.flow = p.flow AND c.ds = p.ds
+"""

@@ -49,6 +49,8 @@ CASES = {
     "failure_rate_by_method": (daily_sql.FAILURE_RATE_BY_METHOD_SQL, daily.failure_rate_by_method),
     "read_raw_batch_files": (etl_sql.READ_RAW_BATCH_FILES_SQL, etl.read_raw_batch_files),
     "invalid_batch_files": (etl_sql.INVALID_BATCH_FILES_SQL, etl.invalid_batch_files),
+    "etl_quality_report": (etl_sql.ETL_QUALITY_REPORT_SQL, etl.etl_quality_report),
+    "missing_batches": (etl_sql.MISSING_BATCHES_SQL, etl.missing_batches),
 }
 
 
