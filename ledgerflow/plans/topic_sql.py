@@ -16,3 +16,90 @@ SELECT row_number() OVER (ORDER BY messages DESC, key_text)::INTEGER AS rank, ke
        printf('%.2f', messages / (SELECT n FROM total) * 100)::DOUBLE AS share_pct
 FROM counts ORDER BY messages DESC, key_text LIMIT 10
 """
+
+# Each message with its value as JSON when it is valid UTF-8 holding one JSON object.
+_DECODED = """
+    SELECT topic, "partition", "offset", key, value, "timestamp", txt,
+           CASE WHEN json_valid(txt) AND json_type(CASE WHEN json_valid(txt) THEN txt END) = 'OBJECT'
+                THEN txt::JSON END AS e
+    FROM (SELECT *, try(decode(value)) AS txt FROM tx_messages) m
+"""
+
+
+def _text(field: str) -> str:
+    return (
+        f"CASE json_type(e->'{field}') WHEN 'VARCHAR' THEN e->>'{field}' WHEN 'NULL' THEN NULL "
+        f"ELSE (e->'{field}')::VARCHAR END AS {field}"
+    )
+
+
+_FIELDS = f"""
+       {_text("id_transaction")},
+       CASE WHEN json_type(e->'user_id') IN ('BIGINT', 'UBIGINT')
+                 AND (e->>'user_id')::HUGEINT BETWEEN -2147483648 AND 2147483647
+            THEN (e->>'user_id')::INTEGER END AS user_id,
+       CASE WHEN json_type(e->'montant') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (e->>'montant')::DOUBLE END AS montant,
+       {_text("methode_paiement")},
+       {_text("statut")},
+       {_text("event_timestamp")}
+"""
+
+DECODE_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", {_FIELDS} FROM ({_DECODED}) d
+"""
+
+UNPARSED_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", key,
+       CASE WHEN value IS NULL THEN 'null' WHEN txt IS NULL THEN 'not_utf8' ELSE 'not_object' END AS reason
+FROM ({_DECODED}) d WHERE e IS NULL
+"""
+
+CHECK_MESSAGE_KEYS_SQL = f"""
+WITH decoded AS (SELECT topic, "partition", "offset", try(decode(key)) AS key_text, {_FIELDS} FROM ({_DECODED}) d WHERE e IS NOT NULL)
+SELECT topic, "partition", "offset", key_text, user_id FROM decoded
+WHERE key_text IS NULL OR user_id IS NULL OR key_text <> user_id::VARCHAR
+"""
+
+FIND_DUPLICATE_TRANSACTIONS_SQL = f"""
+WITH decoded AS (SELECT value, {_FIELDS} FROM ({_DECODED}) d)
+SELECT id_transaction, count(*)::BIGINT AS copies, count(DISTINCT value)::BIGINT AS distinct_values
+FROM decoded WHERE id_transaction IS NOT NULL GROUP BY id_transaction HAVING count(*) > 1
+"""
+
+DEDUPE_INGESTED_TRANSACTIONS_SQL = f"""
+WITH decoded AS (SELECT "timestamp", "partition", "offset", {_FIELDS} FROM ({_DECODED}) d),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id_transaction ORDER BY "timestamp", "partition", "offset") AS rk
+    FROM decoded WHERE id_transaction IS NOT NULL
+)
+SELECT id_transaction, user_id, montant, methode_paiement, statut, event_timestamp, "partition", "offset"
+FROM ranked WHERE rk = 1
+"""
+
+# Event time: ISO-8601 text (T or space, up to six fraction digits, optional Z or
+# +hh:mm), read as UTC when it has no offset.
+_EVENT_TIME = r"""
+    CASE WHEN regexp_full_match(event_timestamp, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+         THEN try_cast(CASE WHEN regexp_matches(event_timestamp, '(Z|[+-]\d{2}:\d{2})$') THEN event_timestamp
+                            ELSE event_timestamp || 'Z' END AS TIMESTAMPTZ) END
+"""
+
+PARSE_EVENT_TIME_SQL = f"""
+WITH decoded AS (SELECT topic, "partition", "offset", "timestamp", {_FIELDS} FROM ({_DECODED}) d),
+timed AS (SELECT *, {_EVENT_TIME} AS event_time FROM decoded)
+SELECT topic, "partition", "offset", event_time,
+       (epoch_us("timestamp") - epoch_us(event_time)) / 1000000.0 AS lag_seconds
+FROM timed
+"""
+
+LATE_EVENT_COUNTS_SQL = f"""
+WITH lags AS ({PARSE_EVENT_TIME_SQL}),
+joined AS (
+    SELECT l.*, m."timestamp" FROM lags l JOIN tx_messages m USING (topic, "partition", "offset")
+)
+SELECT ("timestamp" AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE lag_seconds > 300)::BIGINT AS late,
+       count(*) FILTER (WHERE event_time > "timestamp")::BIGINT AS ahead,
+       count(*) FILTER (WHERE event_time IS NULL)::BIGINT AS unreadable
+FROM joined GROUP BY day
+"""

@@ -51,6 +51,13 @@ CASES = {
     "invalid_batch_files": (etl_sql.INVALID_BATCH_FILES_SQL, etl.invalid_batch_files),
     "etl_quality_report": (etl_sql.ETL_QUALITY_REPORT_SQL, etl.etl_quality_report),
     "missing_batches": (etl_sql.MISSING_BATCHES_SQL, etl.missing_batches),
+    "decode_messages": (topic_sql.DECODE_MESSAGES_SQL, topic.decode_topic),
+    "unparsed_messages": (topic_sql.UNPARSED_MESSAGES_SQL, topic.unparsed_messages),
+    "check_message_keys": (topic_sql.CHECK_MESSAGE_KEYS_SQL, topic.check_message_keys),
+    "find_duplicate_transactions": (topic_sql.FIND_DUPLICATE_TRANSACTIONS_SQL, topic.find_duplicate_transactions),
+    "dedupe_ingested_transactions": (topic_sql.DEDUPE_INGESTED_TRANSACTIONS_SQL, topic.dedupe_ingested_transactions),
+    "parse_event_time": (topic_sql.PARSE_EVENT_TIME_SQL, topic.parse_event_time),
+    "late_event_counts": (topic_sql.LATE_EVENT_COUNTS_SQL, topic.late_event_counts),
 }
 
 
