@@ -8,23 +8,23 @@ are exact decimals; ``printf('%.2f', x)::DOUBLE`` rounds like Python's
 """
 
 # Amount that is present (NULL for NULL or NaN).
-_PRESENT = "CASE WHEN NOT isnan(montant) THEN montant END"
-_EXACT = f"({_PRESENT})::DECIMAL(18,6)"
+PRESENT_AMOUNT = "CASE WHEN NOT isnan(montant) THEN montant END"
+EXACT_AMOUNT = f"({PRESENT_AMOUNT})::DECIMAL(18,6)"
 
 BATCH_COUNTS_SQL = f"""
 SELECT ds, count(*)::BIGINT AS rows,
-       count(*) FILTER (WHERE {_PRESENT} > 300)::BIGINT AS high_value_rows
+       count(*) FILTER (WHERE {PRESENT_AMOUNT} > 300)::BIGINT AS high_value_rows
 FROM quality_batches GROUP BY ds
 """
 
 TOTAL_REVENUE_SQL = f"""
-SELECT ds, printf('%.2f', coalesce(sum({_EXACT})::DOUBLE, 0.0))::DOUBLE AS total_revenue
+SELECT ds, printf('%.2f', coalesce(sum({EXACT_AMOUNT})::DOUBLE, 0.0))::DOUBLE AS total_revenue
 FROM quality_batches GROUP BY ds
 """
 
 AVERAGE_AMOUNT_SQL = f"""
-SELECT ds, CASE WHEN count({_PRESENT}) > 0
-                THEN printf('%.2f', sum({_EXACT})::DOUBLE / count({_PRESENT}))::DOUBLE END AS avg_montant
+SELECT ds, CASE WHEN count({PRESENT_AMOUNT}) > 0
+                THEN printf('%.2f', sum({EXACT_AMOUNT})::DOUBLE / count({PRESENT_AMOUNT}))::DOUBLE END AS avg_montant
 FROM quality_batches GROUP BY ds
 """
 
@@ -34,8 +34,8 @@ FROM quality_batches GROUP BY ds
 """
 
 ANOMALY_RATE_SQL = f"""
-SELECT ds, count(*) FILTER (WHERE {_PRESENT} > 400)::BIGINT AS anomaly_count,
-       printf('%.2f', count(*) FILTER (WHERE {_PRESENT} > 400) / count(*) * 100)::DOUBLE AS anomaly_rate_pct
+SELECT ds, count(*) FILTER (WHERE {PRESENT_AMOUNT} > 400)::BIGINT AS anomaly_count,
+       printf('%.2f', count(*) FILTER (WHERE {PRESENT_AMOUNT} > 400) / count(*) * 100)::DOUBLE AS anomaly_rate_pct
 FROM quality_batches GROUP BY ds
 """
 
@@ -47,19 +47,19 @@ GROUP BY ds, statut
 
 DAILY_METHOD_COUNTS_SQL = f"""
 SELECT ds, methode_paiement, count(*)::BIGINT AS rows,
-       printf('%.2f', coalesce(sum({_EXACT})::DOUBLE, 0.0))::DOUBLE AS revenue
+       printf('%.2f', coalesce(sum({EXACT_AMOUNT})::DOUBLE, 0.0))::DOUBLE AS revenue
 FROM quality_batches GROUP BY ds, methode_paiement
 """
 
 DAILY_STATUS_COUNTS_SQL = f"""
 SELECT ds, statut, count(*)::BIGINT AS rows,
-       printf('%.2f', coalesce(sum({_EXACT})::DOUBLE, 0.0))::DOUBLE AS revenue
+       printf('%.2f', coalesce(sum({EXACT_AMOUNT})::DOUBLE, 0.0))::DOUBLE AS revenue
 FROM quality_batches GROUP BY ds, statut
 """
 
 PER_USER_TOTALS_SQL = f"""
 SELECT user_id, count(*)::BIGINT AS transactions,
-       printf('%.2f', coalesce(sum({_EXACT})::DOUBLE, 0.0))::DOUBLE AS revenue,
+       printf('%.2f', coalesce(sum({EXACT_AMOUNT})::DOUBLE, 0.0))::DOUBLE AS revenue,
        count(*) FILTER (WHERE statut = 'SUCCESS')::BIGINT AS success_rows,
        min(ds) AS first_ds, max(ds) AS last_ds
 FROM quality_batches WHERE user_id IS NOT NULL GROUP BY user_id
@@ -84,9 +84,9 @@ WITH days AS (SELECT DISTINCT ds FROM batch_calendar WHERE flow = '{flow}' AND d
 m AS (
     SELECT ds, count(*) AS n,
            count(*) FILTER (WHERE montant IS NULL OR isnan(montant)) AS missing,
-           count(*) FILTER (WHERE {_PRESENT} > 400) AS anomalies,
+           count(*) FILTER (WHERE {PRESENT_AMOUNT} > 400) AS anomalies,
            count(*) FILTER (WHERE statut = 'SUCCESS') AS successes,
-           sum({_EXACT}) AS amount_sum, count({_PRESENT}) AS amounts
+           sum({EXACT_AMOUNT}) AS amount_sum, count({PRESENT_AMOUNT}) AS amounts
     FROM {rows} GROUP BY ds
 )
 SELECT d.ds, coalesce(n, 0)::BIGINT AS total_rows,
@@ -124,7 +124,7 @@ FROM days d LEFT JOIN m ON m.ds = d.ds
 """
 
 LIST_ANOMALIES_SQL = f"""
-SELECT * FROM quality_batches WHERE {_PRESENT} > 400
+SELECT * FROM quality_batches WHERE {PRESENT_AMOUNT} > 400
 """
 
 FILTER_INVALID_ROWS_SQL = """
@@ -132,7 +132,7 @@ SELECT * FROM quality_batches WHERE statut IS NULL OR statut NOT IN ('SUCCESS',
 """
 
 FLAG_HIGH_VALUE_SQL = f"""
-SELECT *, coalesce({_PRESENT} > 300, false) AS is_high_value FROM quality_batches
+SELECT *, coalesce({PRESENT_AMOUNT} > 300, false) AS is_high_value FROM quality_batches
 """
 
 ADD_TAX_SQL = """
@@ -141,17 +141,16 @@ SELECT *, round_even(montant * 1.2 * 100, 0) / 100 AS montant_ttc FROM quality_b
 
 _QUALITY_DAYS = "SELECT DISTINCT ds FROM batch_calendar WHERE flow = 'quality' AND ds IS NOT NULL"
 
-# Per (day, method) measures, then the day's top method: most rows, then
-# earliest event time text (none last), then smallest text.
-_METHOD_GRAIN = f"""
-    SELECT ds, methode_paiement AS method, count(*) AS n, count({_PRESENT}) AS amounts,
-           sum({_EXACT}) AS amount_sum, count(*) FILTER (WHERE statut = 'SUCCESS') AS successes,
+def load_summary_sql(rows: str = "quality_batches") -> str:
+    """The per-day load summary over ``rows``: measures per (day, method), then the day's top method
+    (most rows, then earliest event time text with none last, then smallest text)."""
+    return f"""
+WITH grain AS (
+    SELECT ds, methode_paiement AS method, count(*) AS n, count({PRESENT_AMOUNT}) AS amounts,
+           sum({EXACT_AMOUNT}) AS amount_sum, count(*) FILTER (WHERE statut = 'SUCCESS') AS successes,
            min(event_timestamp) AS first_time
-    FROM quality_batches GROUP BY ds, methode_paiement
-"""
-
-LOAD_SUMMARY_SQL = f"""
-WITH grain AS ({_METHOD_GRAIN}),
+    FROM {rows} GROUP BY ds, methode_paiement
+),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY ds ORDER BY n DESC, first_time IS NULL, first_time, method) AS rk
     FROM grain WHERE method IS NOT NULL
@@ -169,10 +168,13 @@ SELECT d.ds,
 FROM days d LEFT JOIN ranked r ON r.ds = d.ds AND r.rk = 1
 """
 
+
+LOAD_SUMMARY_SQL = load_summary_sql()
+
 OVERALL_SUMMARY_SQL = f"""
 WITH grain AS (
-    SELECT methode_paiement AS method, count(*) AS n, count({_PRESENT}) AS amounts,
-           sum({_EXACT}) AS amount_sum, count(*) FILTER (WHERE statut = 'SUCCESS') AS successes,
+    SELECT methode_paiement AS method, count(*) AS n, count({PRESENT_AMOUNT}) AS amounts,
+           sum({EXACT_AMOUNT}) AS amount_sum, count(*) FILTER (WHERE statut = 'SUCCESS') AS successes,
            min(event_timestamp) AS first_time
     FROM quality_batches GROUP BY methode_paiement
 ),
@@ -225,7 +227,7 @@ FROM days d LEFT JOIN m ON m.ds = d.ds
 
 CHECK_AMOUNT_RANGE_SQL = f"""
 WITH days AS ({_QUALITY_DAYS}),
-m AS (SELECT ds, count(*) FILTER (WHERE {_PRESENT} < 10.0 OR {_PRESENT} > 500.0) AS k FROM quality_batches GROUP BY ds)
+m AS (SELECT ds, count(*) FILTER (WHERE {PRESENT_AMOUNT} < 10.0 OR {PRESENT_AMOUNT} > 500.0) AS k FROM quality_batches GROUP BY ds)
 SELECT d.ds, 'RANGE' AS rule, coalesce(k, 0) = 0 AS passed, coalesce(k, 0)::BIGINT AS observed,
        CASE WHEN coalesce(k, 0) > 0 THEN 'RANGE: ' || k || ' values outside [10.0, 500.0] in ''montant''' END AS message
 FROM days d LEFT JOIN m ON m.ds = d.ds
@@ -255,8 +257,8 @@ CHECK_ACCEPTED_VALUES_SQL = _accepted_values_sql("statut", "STATUT", ("SUCCESS",
 CHECK_PAYMENT_METHODS_SQL = _accepted_values_sql("methode_paiement", "METHODE", ("Carte Bancaire", "PayPal", "Virement"))
 
 DAILY_TAX_TOTALS_SQL = f"""
-SELECT ds, printf('%.2f', coalesce(sum({_EXACT})::DOUBLE, 0.0))::DOUBLE AS revenue_ht,
-       printf('%.2f', coalesce(sum((round_even({_PRESENT} * 1.2 * 100, 0) / 100)::DECIMAL(18,6))::DOUBLE, 0.0))::DOUBLE AS revenue_ttc
+SELECT ds, printf('%.2f', coalesce(sum({EXACT_AMOUNT})::DOUBLE, 0.0))::DOUBLE AS revenue_ht,
+       printf('%.2f', coalesce(sum((round_even({PRESENT_AMOUNT} * 1.2 * 100, 0) / 100)::DECIMAL(18,6))::DOUBLE, 0.0))::DOUBLE AS revenue_ttc
 FROM quality_batches GROUP BY ds
 """
 
@@ -329,3 +331,30 @@ SELECT ds, methode_paiement, count(*)::BIGINT AS rows,
        printf('%.2f', count(*) FILTER (WHERE statut = 'FAILED') / count(*) * 100)::DOUBLE AS failure_rate_pct
 FROM quality_batches GROUP BY ds, methode_paiement
 """
+
+
+_BATCH_COLUMNS = "id_transaction, user_id, montant, methode_paiement, statut, event_timestamp, ds"
+
+# Writing and reading back (JSON Lines, or messages) returns the rows unchanged.
+ROUND_TRIP_SQL = f"SELECT {_BATCH_COLUMNS} FROM quality_batches"
+
+TRANSFORM_BATCH_SQL = f"""
+SELECT {_BATCH_COLUMNS},
+       round_even(montant * 1.2 * 100, 0) / 100 AS montant_ttc,
+       coalesce({PRESENT_AMOUNT} > 300, false) AS is_high_value,
+       '2026-07-01T06:00:00' AS processed_at
+FROM quality_batches
+"""
+
+# CSV may read empty text back as NULL.
+CLEAN_CSV_ROUND_TRIP_SQL = f"""
+SELECT nullif(id_transaction, '') AS id_transaction, user_id, montant, nullif(methode_paiement, '') AS methode_paiement,
+       nullif(statut, '') AS statut, nullif(event_timestamp, '') AS event_timestamp, ds,
+       montant_ttc, is_high_value, processed_at
+FROM ({TRANSFORM_BATCH_SQL}) t
+"""
+
+LOAD_ROUTED_ROWS_SQL = f"""
+SELECT {_BATCH_COLUMNS} FROM quality_batches
+WHERE ds IN (SELECT ds FROM ({ROUTE_BATCHES_SQL}) r WHERE route = 'load_to_warehouse')
+"""

@@ -103,3 +103,63 @@ SELECT ("timestamp" AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS messag
        count(*) FILTER (WHERE event_time IS NULL)::BIGINT AS unreadable
 FROM joined GROUP BY day
 """
+
+
+# Decoded messages with ds, the UTC day of a readable event time.
+_BY_EVENT_DAY = f"""
+    SELECT *, (event_time AT TIME ZONE 'UTC')::DATE AS ds FROM (
+        SELECT *, {_EVENT_TIME} AS event_time FROM (SELECT {_FIELDS} FROM ({_DECODED}) d) f
+    ) t WHERE event_time IS NOT NULL
+"""
+
+
+def _stream_sql():
+    from ledgerflow.plans.daily_sql import EXACT_AMOUNT, PRESENT_AMOUNT, load_summary_sql
+
+    rows = f"({_BY_EVENT_DAY}) rows"
+    summary = load_summary_sql(rows)
+    gate = f"""
+SELECT ds, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE montant IS NULL OR isnan(montant))::BIGINT AS null_amounts,
+       count(*) FILTER (WHERE statut IS NULL OR statut NOT IN ('SUCCESS', 'FAILED'))::BIGINT AS invalid_statuses,
+       count(*) >= 10 AND count(*) FILTER (WHERE montant IS NULL OR isnan(montant)) = 0
+           AND count(*) FILTER (WHERE statut IS NULL OR statut NOT IN ('SUCCESS', 'FAILED')) = 0 AS gate_passed,
+       nullif(array_to_string(list_filter([
+           CASE WHEN count(*) < 10 THEN 'VOLUME' END,
+           CASE WHEN count(*) FILTER (WHERE montant IS NULL OR isnan(montant)) > 0 THEN 'NULLS' END,
+           CASE WHEN count(*) FILTER (WHERE statut IS NULL OR statut NOT IN ('SUCCESS', 'FAILED')) > 0 THEN 'STATUT' END
+       ], lambda x: x IS NOT NULL), ','), '') AS failures
+FROM {rows} GROUP BY ds
+"""
+    routing = f"""
+WITH m AS (
+    SELECT ds, count(*) AS n,
+           count(*) FILTER (WHERE {PRESENT_AMOUNT} > 400) AS anomalies,
+           count(*) FILTER (WHERE statut = 'SUCCESS') AS successes,
+           sum({EXACT_AMOUNT}) AS amount_sum, count({PRESENT_AMOUNT}) AS amounts
+    FROM {rows} GROUP BY ds
+), report AS (
+    SELECT ds, n::BIGINT AS total_rows,
+           printf('%.2f', anomalies / n * 100)::DOUBLE AS anomaly_rate_pct,
+           printf('%.2f', successes / n * 100)::DOUBLE AS success_rate_pct,
+           CASE WHEN amounts > 0 THEN printf('%.2f', amount_sum::DOUBLE / amounts)::DOUBLE END AS avg_montant
+    FROM m
+)
+SELECT ds,
+       CASE WHEN total_rows >= 20 AND anomaly_rate_pct < 20.0 THEN 'load_to_warehouse' ELSE 'trigger_alert' END AS route,
+       total_rows, anomaly_rate_pct, success_rate_pct, avg_montant,
+       CASE WHEN total_rows >= 20 AND anomaly_rate_pct < 20.0 THEN NULL WHEN total_rows < 10 THEN 'HIGH' ELSE 'MEDIUM' END AS severity
+FROM report
+"""
+    hourly = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AT TIME ZONE 'UTC' AS hour_start,
+       (time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS hour_end,
+       count(*)::BIGINT AS rows,
+       printf('%.2f', coalesce(sum({EXACT_AMOUNT})::DOUBLE, 0.0))::DOUBLE AS revenue,
+       count(*) FILTER (WHERE statut = 'SUCCESS')::BIGINT AS success_rows
+FROM {rows} GROUP BY ALL
+"""
+    return summary, gate, routing, hourly
+
+
+STREAM_DAILY_SUMMARY_SQL, STREAM_QUALITY_GATE_SQL, STREAM_QUALITY_ROUTING_SQL, HOURLY_PAYMENT_VOLUME_SQL = _stream_sql()

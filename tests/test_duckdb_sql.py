@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from ledgerflow.plans import daily, daily_sql, etl, etl_sql, topic, topic_sql
+from ledgerflow.plans import daily, daily_sql, etl, etl_sql, files, quality_routing, topic, topic_sql
 
 TABLES = ["quality_batches", "batch_calendar", "tx_messages", "etl_raw_files"]
 
@@ -58,6 +58,15 @@ CASES = {
     "dedupe_ingested_transactions": (topic_sql.DEDUPE_INGESTED_TRANSACTIONS_SQL, topic.dedupe_ingested_transactions),
     "parse_event_time": (topic_sql.PARSE_EVENT_TIME_SQL, topic.parse_event_time),
     "late_event_counts": (topic_sql.LATE_EVENT_COUNTS_SQL, topic.late_event_counts),
+    "message_round_trip": (daily_sql.ROUND_TRIP_SQL, topic.message_round_trip),
+    "write_raw_batches_json": (daily_sql.ROUND_TRIP_SQL, files.write_raw_batches_json),
+    "transform_batch": (daily_sql.TRANSFORM_BATCH_SQL, daily.transform_batch),
+    "clean_csv_round_trip": (daily_sql.CLEAN_CSV_ROUND_TRIP_SQL, files.clean_csv_round_trip),
+    "load_routed_rows": (daily_sql.LOAD_ROUTED_ROWS_SQL, quality_routing.loaded_rows),
+    "stream_daily_summary": (topic_sql.STREAM_DAILY_SUMMARY_SQL, topic.stream_daily_summary),
+    "stream_quality_gate": (topic_sql.STREAM_QUALITY_GATE_SQL, topic.stream_quality_gate),
+    "stream_quality_routing": (topic_sql.STREAM_QUALITY_ROUTING_SQL, topic.stream_quality_routing),
+    "hourly_payment_volume": (topic_sql.HOURLY_PAYMENT_VOLUME_SQL, topic.hourly_payment_volume),
 }
 
 
