@@ -358,3 +358,12 @@ LOAD_ROUTED_ROWS_SQL = f"""
 SELECT {_BATCH_COLUMNS} FROM quality_batches
 WHERE ds IN (SELECT ds FROM ({ROUTE_BATCHES_SQL}) r WHERE route = 'load_to_warehouse')
 """
+
+RUN_QUALITY_ROUTING_SQL = f"""
+SELECT ds, route, total_rows, anomaly_rate_pct, success_rate_pct, avg_montant,
+       CASE WHEN route = 'load_to_warehouse' THEN NULL WHEN total_rows < 10 THEN 'HIGH' ELSE 'MEDIUM' END AS severity
+FROM (
+    SELECT *, CASE WHEN total_rows >= 20 AND anomaly_rate_pct < 20.0 THEN 'load_to_warehouse' ELSE 'trigger_alert' END AS route
+    FROM ({QUALITY_REPORT_SQL}) report
+) routed
+"""

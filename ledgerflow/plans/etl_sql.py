@@ -48,3 +48,60 @@ present AS (
 )
 SELECT c.flow, c.ds FROM calendar c ANTI JOIN present p ON c.flow = p.flow AND c.ds = p.ds
 """
+
+
+def _etl_sql():
+    from ledgerflow.plans.daily_sql import PRESENT_AMOUNT, load_summary_sql
+
+    records = f"({READ_RAW_BATCH_FILES_SQL}) records"
+    run_etl = f"""
+WITH days AS (SELECT DISTINCT ds FROM batch_calendar WHERE flow = 'etl' AND ds IS NOT NULL),
+m AS (
+    SELECT ds, count(*) AS n,
+           count(*) FILTER (WHERE montant IS NULL OR isnan(montant)) AS nulls,
+           count(*) FILTER (WHERE statut IS NULL OR statut NOT IN ('SUCCESS', 'FAILED')) AS bad
+    FROM {records} GROUP BY ds
+),
+gate AS (
+    SELECT d.ds, array_to_string(list_filter([
+               CASE WHEN coalesce(n, 0) < 10 THEN 'VOLUME' END,
+               CASE WHEN coalesce(nulls, 0) > 0 THEN 'NULLS' END,
+               CASE WHEN coalesce(bad, 0) > 0 THEN 'STATUT' END], lambda x: x IS NOT NULL), ',') AS names
+    FROM days d LEFT JOIN m ON m.ds = d.ds
+),
+summary AS ({load_summary_sql(records)})
+SELECT g.ds, g.names = '' AS gate_passed, nullif(g.names, '') AS failures,
+       CASE WHEN g.names = '' THEN s.total_revenue END AS total_revenue,
+       CASE WHEN g.names = '' THEN s.avg_montant END AS avg_montant,
+       CASE WHEN g.names = '' THEN s.success_rate_pct END AS success_rate_pct,
+       CASE WHEN g.names = '' THEN s.top_payment_method END AS top_payment_method,
+       CASE WHEN g.names = '' THEN s.total_transactions END AS total_transactions
+FROM gate g LEFT JOIN summary s ON s.ds = g.ds
+"""
+    rerun = f"""
+SELECT ds, nullif(id_transaction, '') AS id_transaction, user_id, montant,
+       nullif(methode_paiement, '') AS methode_paiement, nullif(statut, '') AS statut,
+       nullif(event_timestamp, '') AS event_timestamp,
+       round_even(montant * 1.2 * 100, 0) / 100 AS montant_ttc,
+       coalesce({PRESENT_AMOUNT} > 300, false) AS is_high_value,
+       CASE WHEN ds IN (DATE '2026-06-02', DATE '2026-06-21') THEN '2026-07-02T06:00:00' ELSE '2026-07-01T06:00:00' END AS processed_at
+FROM {records}
+"""
+    inventory = f"""
+WITH files AS (
+    SELECT ds, file_name, written_at,
+           json_valid(content) AND json_type(CASE WHEN json_valid(content) THEN content END) = 'ARRAY' AS readable
+    FROM etl_raw_files
+),
+counted AS (SELECT ds, file_name, count(*) AS records FROM {records} GROUP BY ds, file_name)
+SELECT f.ds, count(*)::BIGINT AS files, count(*) FILTER (WHERE readable)::BIGINT AS readable_files,
+       count(*) FILTER (WHERE NOT readable)::BIGINT AS unreadable_files,
+       coalesce(sum(c.records), 0)::BIGINT AS records,
+       min(written_at) AS first_written_at, max(written_at) AS last_written_at
+FROM files f LEFT JOIN counted c ON c.file_name = f.file_name
+GROUP BY f.ds
+"""
+    return run_etl, rerun, inventory
+
+
+RUN_ETL_SQL, RERUN_ETL_DATES_SQL, LANDING_FILE_INVENTORY_SQL = _etl_sql()

@@ -163,3 +163,21 @@ FROM {rows} GROUP BY ALL
 
 
 STREAM_DAILY_SUMMARY_SQL, STREAM_QUALITY_GATE_SQL, STREAM_QUALITY_ROUTING_SQL, HOURLY_PAYMENT_VOLUME_SQL = _stream_sql()
+
+
+def _more_stream_sql():
+    from ledgerflow.plans.daily_sql import EXACT_AMOUNT
+
+    rows = f"({_BY_EVENT_DAY}) rows"
+    running = f"""
+SELECT ds, methode_paiement, count(*)::BIGINT AS rows,
+       printf('%.2f', coalesce(sum({EXACT_AMOUNT})::DOUBLE, 0.0))::DOUBLE AS revenue
+FROM {rows} GROUP BY ds, methode_paiement
+"""
+    daily_files = f"""
+SELECT ds, id_transaction, user_id, montant, methode_paiement, statut, event_timestamp FROM {rows}
+"""
+    return running, daily_files
+
+
+STREAM_RUNNING_REVENUE_SQL, STREAM_TO_DAILY_FILES_SQL = _more_stream_sql()

@@ -9,6 +9,7 @@ import pytest
 
 from conftest import data_dir
 from ledgerflow.plans import daily, daily_sql, etl, etl_sql, files, quality_routing, topic, topic_sql
+from ledgerflow.streaming import jobs
 
 TABLES = ["quality_batches", "batch_calendar", "tx_messages", "etl_raw_files"]
 
@@ -67,6 +68,12 @@ CASES = {
     "stream_quality_gate": (topic_sql.STREAM_QUALITY_GATE_SQL, topic.stream_quality_gate),
     "stream_quality_routing": (topic_sql.STREAM_QUALITY_ROUTING_SQL, topic.stream_quality_routing),
     "hourly_payment_volume": (topic_sql.HOURLY_PAYMENT_VOLUME_SQL, topic.hourly_payment_volume),
+    "stream_running_revenue": (topic_sql.STREAM_RUNNING_REVENUE_SQL, jobs.stream_running_revenue),
+    "stream_to_daily_files": (topic_sql.STREAM_TO_DAILY_FILES_SQL, files.stream_to_daily_files),
+    "run_etl": (etl_sql.RUN_ETL_SQL, etl.etl_job),
+    "rerun_etl_dates": (etl_sql.RERUN_ETL_DATES_SQL, etl.rerun_etl_dates),
+    "landing_file_inventory": (etl_sql.LANDING_FILE_INVENTORY_SQL, etl.landing_file_inventory),
+    "run_quality_routing": (daily_sql.RUN_QUALITY_ROUTING_SQL, quality_routing.quality_routing_job),
 }
 
 
