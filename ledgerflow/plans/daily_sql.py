@@ -367,3 +367,25 @@ FROM (
     FROM ({QUALITY_REPORT_SQL}) report
 ) routed
 """
+
+_REPORT_STRUCT = """
+    {'total_rows': total_rows, 'null_pct': null_pct, 'anomaly_count': anomaly_count,
+     'anomaly_rate_pct': anomaly_rate_pct, 'success_rate_pct': success_rate_pct, 'avg_montant': avg_montant}
+"""
+
+WRITE_LOAD_MANIFESTS_SQL = f"""
+SELECT 'LOADED' AS status, ds, {_REPORT_STRUCT} AS report, '2026-07-01T06:00:00' AS loaded_at
+FROM ({QUALITY_REPORT_SQL}) report
+WHERE total_rows >= 20 AND anomaly_rate_pct < 20.0
+"""
+
+WRITE_ALERTS_SQL = f"""
+SELECT CASE WHEN total_rows < 10 THEN 'HIGH' ELSE 'MEDIUM' END AS severity, ds,
+       list_filter([
+           CASE WHEN total_rows < 20 THEN 'Low volume: ' || total_rows || ' rows (min 20)' END,
+           CASE WHEN anomaly_rate_pct >= 20.0 THEN 'High anomaly rate: ' || anomaly_rate_pct::VARCHAR || '% (max 20%)' END
+       ], lambda x: x IS NOT NULL) AS reason,
+       {_REPORT_STRUCT} AS report, '2026-07-01T06:00:00' AS alerted_at
+FROM ({QUALITY_REPORT_SQL}) report
+WHERE NOT (total_rows >= 20 AND anomaly_rate_pct < 20.0)
+"""

@@ -74,6 +74,8 @@ CASES = {
     "rerun_etl_dates": (etl_sql.RERUN_ETL_DATES_SQL, etl.rerun_etl_dates),
     "landing_file_inventory": (etl_sql.LANDING_FILE_INVENTORY_SQL, etl.landing_file_inventory),
     "run_quality_routing": (daily_sql.RUN_QUALITY_ROUTING_SQL, quality_routing.quality_routing_job),
+    "write_load_manifests": (daily_sql.WRITE_LOAD_MANIFESTS_SQL, quality_routing.written_manifests),
+    "write_alerts": (daily_sql.WRITE_ALERTS_SQL, quality_routing.written_alerts),
 }
 
 
@@ -86,6 +88,10 @@ def _norm(v):
         return bytes(v)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
