@@ -9,6 +9,7 @@ executor can reach.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -33,6 +34,9 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    # Python workers import this package from where the caller has it.
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    builder = builder.config("spark.executorEnv.PYTHONPATH", package_root)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
