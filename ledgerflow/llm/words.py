@@ -48,7 +48,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _lower_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def lower_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes, offsets and lower-case bytes; a text whose length lower case would change only has A-Z lowered."""
     data, offsets = text_buffer(texts)
     lowered, lowered_offsets = text_buffer(pc.utf8_lower(texts))
@@ -73,7 +73,7 @@ def _word_bytes(data: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> Words:
     """Hash and place of every word of every text."""
-    data, offsets, lowered = _lower_bytes(texts)
+    data, offsets, lowered = lower_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(len(texts) + 1, np.int64), none, none, none.astype(np.uint64))
