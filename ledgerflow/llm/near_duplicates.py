@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.staging import sorted_groups, written
+from ledgerflow.llm.staging import ROW_KEY, first_of_each, sorted_groups, with_row_key, written
 from ledgerflow.llm.words import mix, shingles, split_words, text_slices
 
 SHINGLE_WORDS = 5
@@ -28,7 +28,6 @@ TREES = 16
 TREE_DEPTH = 8
 RECALL = 0.999
 BLOCK_SETS = 512
-ROW_KEY = ["row_hash", "row_bytes"]
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: int = TREE_DEPTH) -> int:
@@ -38,18 +37,6 @@ def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: i
     return depth
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add a key that only repeated rows (equal id and text) share; it survives any reordering."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.withColumns({"row_hash": F.xxhash64("doc_id", text), "row_bytes": F.octet_length(text)})
-
-
-def first_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The columns of both tables for each row of ``keys``, which has unique row keys; repeated rows count once."""
-    order = Window.partitionBy(*ROW_KEY).orderBy("row_bytes")
-    return with_row_key(docs).join(keys, ROW_KEY).withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")
-
-
 def text_sets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Each text's different shingles, sorted; and all of them in one array with where each text begins."""
     hashes, first = shingles(split_words(texts), SHINGLE_WORDS)
