@@ -80,7 +80,9 @@ def seeds(docs: DataFrame) -> DataFrame:
 
 
 def chain_matches(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-    """Chains of matches that rise in both texts: (start, last, other start, other last, matches).
+    """Chains of matches in the order of both texts: (start, last, other start, other last, matches).
+
+    Several places may match one place of the other text, as in a line that repeats.
 
     A Fenwick tree over places in the other text holds the best chain that ends at or
     before each; because gap costs add up over both texts, the best predecessor is a
@@ -93,7 +95,7 @@ def chain_matches(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int
     score, before = [0.0] * len(at), [-1] * len(at)
     places, ranks = (at + other).tolist(), rank.tolist()
     for i in order.tolist():
-        top, k = (0.0, -1), ranks[i] - 1
+        top, k = (0.0, -1), ranks[i]
         while k > 0:
             top = max(top, best[k])
             k -= k & -k
@@ -114,30 +116,18 @@ def chain_matches(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int
     return chains
 
 
-def align(a: np.ndarray, b: np.ndarray, min_words: int) -> list[tuple[int, int, int, int, int]]:
-    """Passages of two word lists: (start, end, other start, other end, equal words)."""
+def align(a: np.ndarray, b: np.ndarray, anchor: tuple[int, int], min_words: int) -> list[tuple[int, int, int, int, int]]:
+    """Passages of two word lists: (start, end, other start, other end, equal words).
+
+    ``anchor`` is a pair of words known to match. Words are paired along its diagonal
+    or, if that pairs more of them, through runs of words that occur once in each list.
+    """
     if len(a) < min_words or len(b) < min_words:
         return []
     if np.array_equal(a, b):
         return [(0, len(a), 0, len(b), len(a))]
-    runs = []
-    for x in (a, b):
-        run = np.zeros(len(x) - ALIGN_WORDS + 1, np.uint64)
-        for k in range(ALIGN_WORDS):
-            run = run * np.uint64(31) + x[k : k + len(run)]
-        value, at, count = np.unique(run, return_index=True, return_counts=True)
-        runs.append((value[count == 1], at[count == 1]))
-    _, i, j = np.intersect1d(runs[0][0], runs[1][0], assume_unique=True, return_indices=True)
-    if not len(i):
-        return []
-    i, j = runs[0][1][i], runs[1][1][j]
-    order = np.argsort(i)
-    i, j = i[order], j[order]
-    i, j = (x[_longest_rise(j)] for x in (i, j))
-    partner = np.full(len(a), -1)
-    for k in range(ALIGN_WORDS):
-        partner[i + k] = j + k
     found, todo = [], [(0, len(a))]
+    partner = max(_diagonal_partners(a, b, anchor[1] - anchor[0]), _run_partners(a, b), key=lambda p: (p >= 0).sum())
     gain = np.where(partner >= 0, 1, -MISMATCH_COST)
     while todo:
         low, high = todo.pop()
@@ -147,16 +137,48 @@ def align(a: np.ndarray, b: np.ndarray, min_words: int) -> list[tuple[int, int,
         rise = total - np.minimum.accumulate(total)
         end = int(np.argmax(rise))
         start = int(np.argmin(total[: end + 1]))
-        if end - start < min_words:
-            if end > start:
-                todo += [(low, low + start), (low + end, high)]
-            continue
         s, e = low + start, low + end
-        found.append((s, e, int(partner[s]), int(partner[e - 1]) + 1, int((partner[s:e] >= 0).sum())))
-        todo += [(low, s), (e, high)]
+        if end > start:
+            t, f = int(partner[s]), int(partner[e - 1]) + 1
+            equal = int((partner[s:e] >= 0).sum()) - (e - s)
+            while s > low and t > 0 and a[s - 1] == b[t - 1]:
+                s, t = s - 1, t - 1
+            while e < high and f < len(b) and a[e] == b[f]:
+                e, f = e + 1, f + 1
+            if e - s >= min_words:
+                found.append((s, e, t, f, equal + e - s))
+            todo += [(low, s), (e, high)]
     return found
 
 
+def _diagonal_partners(a: np.ndarray, b: np.ndarray, shift: int) -> np.ndarray:
+    """For each word of ``a`` the place of the equal word ``shift`` further in ``b``, or -1."""
+    at = np.arange(len(a)) + shift
+    inside = (at >= 0) & (at < len(b))
+    return np.where(inside & (b[np.clip(at, 0, len(b) - 1)] == a), at, -1)
+
+
+def _run_partners(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Partners of ``a``'s words in ``b`` through runs found once in each, in rising order."""
+    runs = []
+    for x in (a, b):
+        run = np.zeros(len(x) - ALIGN_WORDS + 1, np.uint64)
+        for k in range(ALIGN_WORDS):
+            run = run * np.uint64(31) + x[k : k + len(run)]
+        value, at, count = np.unique(run, return_index=True, return_counts=True)
+        runs.append((value[count == 1], at[count == 1]))
+    _, i, j = np.intersect1d(runs[0][0], runs[1][0], assume_unique=True, return_indices=True)
+    partner = np.full(len(a), -1)
+    if len(i):
+        i, j = runs[0][1][i], runs[1][1][j]
+        order = np.argsort(i)
+        i, j = i[order], j[order]
+        i, j = (x[_longest_rise(j)] for x in (i, j))
+        for k in range(ALIGN_WORDS):
+            partner[i + k] = j + k
+    return partner
+
+
 def _longest_rise(values: np.ndarray) -> np.ndarray:
     """Positions of a longest strictly rising subsequence."""
     if (np.diff(values) > 0).all():
@@ -223,11 +245,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def reach(row: str, start: str, last: str, side: bool) -> DataFrame:
         begin = F.greatest(F.col(start) - MARGIN_BYTES, F.lit(0))
-        return chains.select(F.col(row).alias("row_hash"), "chain", F.lit(side).alias("is_other"), begin.alias("begin"), (F.col(last) + MARGIN_BYTES - begin).alias("size"))
+        return chains.select(F.col(row).alias("row_hash"), "chain", F.lit(side).alias("is_other"), begin.alias("begin"), F.col(start).alias("match"), (F.col(last) + MARGIN_BYTES - begin).alias("size"))
 
     wanted = reach("row_hash", "start", "last", False).union(reach("other_row", "other_start", "other_last", True))
     piece = F.substring(F.col("text").cast("binary"), F.col("begin") + 1, F.col("size"))
-    slices = keyed.join(wanted, "row_hash").select("chain", "is_other", "doc_id", *ROW_KEY, "begin", piece.alias("piece"))
+    slices = keyed.join(wanted, "row_hash").select("chain", "is_other", "doc_id", *ROW_KEY, "begin", "match", piece.alias("piece"))
 
     def compare(batches):
         for table in sorted_groups(batches, ["chain"]):
@@ -236,6 +258,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 continue
             mine, other = sides[False], sides[True]
             (a, a_start, a_end), (b, b_start, b_end) = slice_words(mine["piece"]), slice_words(other["piece"])
+            anchor = tuple(int(np.searchsorted(x, r["match"] - r["begin"])) for x, r in ((a_start, mine), (b_start, other)))
             found = [
                 {
                     **{k: mine[k] for k in ("doc_id", *ROW_KEY)},
@@ -247,7 +270,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     "n_words": e - s,
                     "n_equal": n,
                 }
-                for s, e, t, f, n in align(a, b, min_words)
+                for s, e, t, f, n in align(a, b, anchor, min_words)
             ]
             if found:
                 kind = table.schema.field("doc_id").type
