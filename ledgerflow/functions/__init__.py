@@ -5,9 +5,12 @@ from ledgerflow.functions.amounts import (
     exact_amount,
     exact_mean,
     is_missing,
+    other_amount,
     outside,
     present_amount,
     taxed_amount,
+    total,
+    total_amount,
 )
 from ledgerflow.functions.rounding import decimal_text, round_exact
 from ledgerflow.functions.text import value_list_text
@@ -22,11 +25,14 @@ __all__ = [
     "exact_mean",
     "is_missing",
     "iso_text",
+    "other_amount",
     "outside",
     "parse_event_time",
     "present_amount",
     "round_exact",
     "taxed_amount",
+    "total",
+    "total_amount",
     "utc_day",
     "value_list_text",
 ]

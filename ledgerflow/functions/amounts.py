@@ -4,8 +4,10 @@ An amount is *missing* when it is NULL or NaN, as in pandas. Spark orders NaN
 above every number (``NaN > 300`` is true), so every comparison on an amount
 goes through :func:`present_amount`, which turns NaN into NULL first.
 
-Sums are taken exactly: each amount is cast to a decimal and summed as a
-decimal, so the result does not depend on how rows are split across tasks.
+Sums lose nothing: an amount that a six-decimal number below a trillion states
+exactly is summed as a decimal, so the result does not depend on how rows are
+split across tasks; any other amount (larger, finer or infinite) goes into a
+second sum of doubles, and the total is both together.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from ledgerflow.constants import TAX_FACTOR
 # Decimal type of one amount inside an exact sum: long-backed (precision 18),
 # six decimals, amounts up to a trillion.
 AMOUNT_DECIMAL = T.DecimalType(18, 6)
+SUM_DECIMAL = T.DecimalType(28, 6)
 
 
 def _as_col(col: Column | str) -> Column:
@@ -49,13 +52,35 @@ def outside(col: Column | str, lo: float, hi: float) -> Column:
 
 
 def exact_amount(col: Column | str) -> Column:
-    """The present amount as a decimal, for exact sums; NULL when missing."""
-    return present_amount(col).try_cast(AMOUNT_DECIMAL)
+    """The present amount as a decimal; NULL when missing or when the decimal would differ from it."""
+    amount = present_amount(col)
+    decimal = amount.try_cast(AMOUNT_DECIMAL)
+    return F.when(decimal.cast("double") == amount, decimal)
 
 
-def exact_mean(decimal_sum: Column, count: Column) -> Column:
-    """Mean from an exact decimal sum and a count, as a double; NULL for 0."""
-    return F.try_divide(decimal_sum, count).cast("double")
+def other_amount(col: Column | str) -> Column:
+    """The present amount when :func:`exact_amount` can't hold it, else NULL."""
+    return F.when(exact_amount(col).isNull(), present_amount(col))
+
+
+def total(decimal_sum: Column, other_sum: Column) -> Column:
+    """A whole sum as a double, from the sums of exact and other amounts; NULL when both are."""
+    decimal_sum = decimal_sum.cast("double")
+    return F.coalesce(decimal_sum + other_sum, decimal_sum, other_sum)
+
+
+def total_amount(col: Column | str) -> Column:
+    """Aggregate: the sum of all present amounts as a double; NULL when there are none."""
+    return total(F.sum(exact_amount(col)), F.sum(other_amount(col)))
+
+
+def exact_mean(decimal_sum: Column, other_sum: Column, count: Column) -> Column:
+    """Mean from the sums of exact and other amounts and their count, as a double; NULL for 0.
+
+    Sums of sums have a wider type, which would leave the quotient few decimals.
+    """
+    exact = F.try_divide(decimal_sum.try_cast(SUM_DECIMAL), count).cast("double")
+    return F.when(other_sum.isNull(), exact).otherwise(F.try_divide(total(decimal_sum, other_sum), count.cast("double")))
 
 
 def taxed_amount(col: Column | str, factor: float = TAX_FACTOR) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # ISO-8601 event times accepted in messages: date, 'T' or one space,
 # hh:mm:ss, an optional fraction of up to six digits, and an optional 'Z' or
 # +hh:mm / -hh:mm offset.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(col: Column | str) -> Column:

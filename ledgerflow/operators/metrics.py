@@ -8,7 +8,7 @@ holding a large share of the rows costs no more than any other.
 Conventions, shared by every figure:
 
 * an amount is missing when NULL or NaN; sums and means skip it;
-* sums are exact (decimal), so results do not depend on partitioning;
+* sums lose no amount, and are exact for amounts of up to six decimals below a trillion;
 * R1/R2 round like Python's ``round`` (see :mod:`ledgerflow.functions.rounding`);
 * rates divide first, in double arithmetic, then multiply by 100.
 """
@@ -25,11 +25,13 @@ from ledgerflow.functions import (
     exact_amount,
     exact_mean,
     is_missing,
+    other_amount,
     present_amount,
     round_exact,
     taxed_amount,
+    total,
+    total_amount,
 )
-from ledgerflow.functions.amounts import AMOUNT_DECIMAL
 from ledgerflow import constants as C
 from ledgerflow.constants import ACCEPTED_STATUSES
 from ledgerflow.operators.enrich import is_accepted
@@ -47,9 +49,9 @@ def percent(part: Column, whole: Column, digits: int) -> Column:
     return F.coalesce(round_exact(F.try_divide(part, whole) * F.lit(100.0), digits), F.lit(0.0))
 
 
-def _revenue(decimal_sum: Column) -> Column:
-    """R2 of an exact sum; 0.0 when there was nothing to sum."""
-    return round_exact(F.coalesce(decimal_sum.cast("double"), F.lit(0.0)), 2)
+def _revenue(amount_sum: Column) -> Column:
+    """R2 of a sum of amounts; 0.0 when there was nothing to sum."""
+    return round_exact(F.coalesce(amount_sum, F.lit(0.0)), 2)
 
 
 def _success() -> Column:
@@ -66,15 +68,18 @@ def batch_counts(rows: DataFrame, threshold: float = C.HIGH_VALUE_ABOVE, by: Seq
 
 def total_revenue(rows: DataFrame, by: Sequence[str] = BY_DAY) -> DataFrame:
     """R2 of the exact sum of present amounts, every status included; 0.0 if none."""
-    return rows.groupBy(*by).agg(_revenue(F.sum(exact_amount("montant"))).alias("total_revenue"))
+    return rows.groupBy(*by).agg(_revenue(total_amount("montant")).alias("total_revenue"))
 
 
 def average_amount(rows: DataFrame, by: Sequence[str] = BY_DAY) -> DataFrame:
     """R2 of the exact mean of present amounts; NULL when there are none."""
     return rows.groupBy(*by).agg(
-        round_exact(exact_mean(F.sum(exact_amount("montant")), F.count(present_amount("montant"))), 2).alias(
-            "avg_montant"
-        )
+        round_exact(
+            exact_mean(
+                F.sum(exact_amount("montant")), F.sum(other_amount("montant")), F.count(present_amount("montant"))
+            ),
+            2,
+        ).alias("avg_montant")
     )
 
 
@@ -103,6 +108,7 @@ def method_grain(rows: DataFrame, by: Sequence[str] = BY_DAY, method: str = "met
         _count().alias("_rows"),
         F.count(present_amount("montant")).alias("_amounts"),
         F.sum(exact_amount("montant")).alias("_amount_sum"),
+        F.sum(other_amount("montant")).alias("_other_sum"),
         _count(_success()).alias("_successes"),
         F.min("event_timestamp").alias("_first_time"),
     )
@@ -148,13 +154,14 @@ def load_summary(rows: DataFrame, by: Sequence[str] = BY_DAY, method: str = "met
         F.sum("_rows").alias("_rows"),
         F.sum("_amounts").alias("_amounts"),
         F.sum("_amount_sum").alias("_amount_sum"),
+        F.sum("_other_sum").alias("_other_sum"),
         F.sum("_successes").alias("_successes"),
         _top_of(method).alias("_top"),
     )
     return rolled.select(
         *by,
-        _revenue(F.col("_amount_sum")).alias("total_revenue"),
-        round_exact(exact_mean(F.col("_amount_sum"), F.col("_amounts")), 2).alias("avg_montant"),
+        _revenue(total(F.col("_amount_sum"), F.col("_other_sum"))).alias("total_revenue"),
+        round_exact(exact_mean(F.col("_amount_sum"), F.col("_other_sum"), F.col("_amounts")), 2).alias("avg_montant"),
         percent(F.col("_successes"), F.col("_rows"), 1).alias("success_rate_pct"),
         F.col("_top.method").alias("top_payment_method"),
         F.col("_rows").cast("long").alias("total_transactions"),
@@ -186,6 +193,7 @@ def quality_report(
         _count(above("montant", anomaly_threshold)).alias("anomaly_count"),
         _count(_success()).alias("_successes"),
         F.sum(exact_amount("montant")).alias("_amount_sum"),
+        F.sum(other_amount("montant")).alias("_other_sum"),
         F.count(present_amount("montant")).alias("_amounts"),
     )
     if days is not None:
@@ -198,7 +206,7 @@ def quality_report(
         F.coalesce(F.col("anomaly_count"), F.lit(0)).cast("long").alias("anomaly_count"),
         percent(F.col("anomaly_count"), total, 2).alias("anomaly_rate_pct"),
         percent(F.col("_successes"), total, 2).alias("success_rate_pct"),
-        round_exact(exact_mean(F.col("_amount_sum"), F.col("_amounts")), 2).alias("avg_montant"),
+        round_exact(exact_mean(F.col("_amount_sum"), F.col("_other_sum"), F.col("_amounts")), 2).alias("avg_montant"),
     )
 
 
@@ -220,16 +228,16 @@ def breakdown(rows: DataFrame, col: str, by: Sequence[str] = BY_DAY) -> DataFram
     """Rows and R2 revenue per day and exact value of ``col`` (NULL its own group)."""
     return rows.groupBy(*by, col).agg(
         _count().alias("rows"),
-        _revenue(F.sum(exact_amount("montant"))).alias("revenue"),
+        _revenue(total_amount("montant")).alias("revenue"),
     )
 
 
 def daily_tax_totals(rows: DataFrame, factor: float = C.TAX_FACTOR, by: Sequence[str] = BY_DAY) -> DataFrame:
     """R2 revenue before tax and R2 revenue after tax (summing per-row taxed cents)."""
-    taxed = taxed_amount(present_amount("montant"), factor).try_cast(AMOUNT_DECIMAL)
+    taxed = taxed_amount(present_amount("montant"), factor)
     return rows.groupBy(*by).agg(
-        _revenue(F.sum(exact_amount("montant"))).alias("revenue_ht"),
-        _revenue(F.sum(taxed)).alias("revenue_ttc"),
+        _revenue(total_amount("montant")).alias("revenue_ht"),
+        _revenue(total_amount(taxed)).alias("revenue_ttc"),
     )
 
 
@@ -240,7 +248,7 @@ def per_user_totals(rows: DataFrame, user: str = "user_id") -> DataFrame:
         .groupBy(user)
         .agg(
             _count().alias("transactions"),
-            _revenue(F.sum(exact_amount("montant"))).alias("revenue"),
+            _revenue(total_amount("montant")).alias("revenue"),
             _count(_success()).alias("success_rows"),
             F.min("ds").alias("first_ds"),
             F.max("ds").alias("last_ds"),
@@ -334,7 +342,7 @@ def hourly_volume(rows: DataFrame, time_col: str = "event_time") -> DataFrame:
         .groupBy(hour.alias("_hour"))
         .agg(
             _count().alias("rows"),
-            _revenue(F.sum(exact_amount("montant"))).alias("revenue"),
+            _revenue(total_amount("montant")).alias("revenue"),
             _count(_success()).alias("success_rows"),
         )
         .select(

@@ -57,8 +57,9 @@ def run_etl(
     ``{out_dir}/quarantine`` (the unreadable files) and
     ``{out_dir}/summary`` (with each failing day's gate error). Each file is parsed once; the parsed files are
     kept (memory, then disk) for the three writes of this run only, and a
-    lost cached block is recomputed from its lineage. With ``dates``, only those days are processed
-    and only their folders are replaced. The summary columns are NULL for
+    lost cached block is recomputed from its lineage. With ``dates``, only those days are processed.
+    Each processed day's folders are replaced, also where the day has no rows any more;
+    other days' folders stay, and are neither returned nor raised for. The summary columns are NULL for
     days that fail the gate. With ``raise_on_failure``, one
     :class:`~ledgerflow.operators.quality.QualityGateError` names every
     failing day once all outputs are written.
@@ -71,8 +72,8 @@ def run_etl(
     parsed = parse_landing_files(landing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean = transform_batch(records_of(parsed).select(*BATCH.fieldNames()), now)
-        sinks.write_csv(clean, f"{out_dir}/clean")
-        sinks.write_parquet(unreadable_of(parsed), f"{out_dir}/quarantine")
+        sinks.replace_days(sinks.write_csv, clean, f"{out_dir}/clean", days)
+        sinks.replace_days(sinks.write_parquet, unreadable_of(parsed), f"{out_dir}/quarantine", days)
         gate = gate_measures(clean, days, minimum)
         summary = load_summary(clean)
         passed = gate_passed()
@@ -92,9 +93,7 @@ def run_etl(
         sinks.write_parquet(result, f"{out_dir}/summary")
     finally:
         parsed.unpersist()
-    summary_table = spark.read.parquet(f"{out_dir}/summary")
-    if dates is not None:
-        summary_table = summary_table.where(F.col("ds").isin(_date_list(dates)))
+    summary_table = spark.read.parquet(f"{out_dir}/summary").join(days, on="ds", how="left_semi")
     ordered = summary_table.select(
         "ds",
         "gate_passed",

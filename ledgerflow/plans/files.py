@@ -43,8 +43,8 @@ def stream_to_daily_files(spark: SparkSession, data_dir: str, max_records: int =
     event time is unreadable are left out. Files are chunked so that none
     holds more than about ``max_records`` records.
     """
-    decoded = decode_messages(tx_messages(spark, data_dir), keep=("partition", "offset"))
+    decoded = decode_messages(tx_messages(spark, data_dir), keep=())
     dated = with_event_day(decoded)
     path = f"{new_run_dir(spark, 'daily-files')}/landing"
-    sinks.write_json_array_files(dated, path, max_records=max_records, order_key=("partition", "offset"))
+    sinks.write_json_array_files(dated, path, max_records=max_records)
     return landing_records(read_landing_folder(spark, path), keep=("ds",)).select("ds", *TRANSACTION_FIELDS)

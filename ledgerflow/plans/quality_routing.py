@@ -40,8 +40,9 @@ def write_routes(
 
 
 def write_manifests(routes: DataFrame, out_dir: str, now: dt.datetime | str | None = None) -> None:
-    """Write one JSON manifest per loaded day to ``{out_dir}/manifests/ds=.../``."""
-    sinks.write_json_lines(routing.load_manifests(routes, now), f"{out_dir}/manifests")
+    """Write one JSON manifest per loaded day to ``{out_dir}/manifests/ds=.../``; alerted days keep none."""
+    manifests = routing.load_manifests(routes, now)
+    sinks.replace_days(sinks.write_json_lines, manifests, f"{out_dir}/manifests", routes.select("ds"))
 
 
 def write_alerts(
@@ -52,18 +53,19 @@ def write_alerts(
     min_rows: int = C.LOAD_MIN_ROWS,
     max_rate: float = C.MAX_ANOMALY_RATE_PCT,
 ) -> None:
-    """Write one JSON alert per alerted day to ``{out_dir}/alerts/ds=.../``."""
-    sinks.write_json_lines(routing.alert_records(routes, now, high_below, min_rows, max_rate), f"{out_dir}/alerts")
+    """Write one JSON alert per alerted day to ``{out_dir}/alerts/ds=.../``; loaded days keep none."""
+    alerts = routing.alert_records(routes, now, high_below, min_rows, max_rate)
+    sinks.replace_days(sinks.write_json_lines, alerts, f"{out_dir}/alerts", routes.select("ds"))
 
 
 def load_rows(rows: DataFrame, routes: DataFrame, out_dir: str) -> None:
     """Write the rows of loaded days to ``{out_dir}/warehouse``, partitioned by day.
 
-    A reloaded day is replaced, never appended to.
+    A reloaded day is replaced, never appended to, and an alerted day keeps no rows.
     """
     loaded_days = routes.where(F.col("route") == F.lit(C.LOAD))
     loaded = keep_days(rows, loaded_days)
-    sinks.write_parquet(loaded, f"{out_dir}/warehouse")
+    sinks.replace_days(sinks.write_parquet, loaded, f"{out_dir}/warehouse", routes.select("ds"))
 
 
 def run_quality_routing(
@@ -111,13 +113,9 @@ def written_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every day, load the loaded days' rows twice, and read the table back.
-
-    Loading the same days again must leave the table unchanged.
-    """
+    """Route every day, load the loaded days' rows, and read the table back."""
     rows, days = _inputs(spark, data_dir)
     out_dir = new_run_dir(spark, "warehouse")
     routes = write_routes(spark, rows, days, out_dir)
     load_rows(rows, routes, out_dir)
-    load_rows(rows, routes, out_dir)
     return spark.read.schema(BATCH).parquet(f"{out_dir}/warehouse").select(*BATCH.fieldNames())

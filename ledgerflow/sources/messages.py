@@ -13,22 +13,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.schemas import TRANSACTION, TRANSACTION_FIELDS
 
-# Schema that parses nothing but flags a malformed or non-object document.
-_SHAPE_SCHEMA = "struct<_corrupt_record:string>"
-_SHAPE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+# The JSON reader stops after the first document and ignores what follows it. A
+# value is therefore read as the first of two elements, the second being this one:
+# text after the value then breaks the array or changes its length.
+_END = "_end_of_value"
+_STRICT_JSON = {"allowSingleQuotes": "false"}
 
 # An amount given as JSON text (for example "NaN" in quotes) is mistyped.
 _AMOUNT_AS_TEXT = r'"montant"\s*:\s*"'
 
 
+def single_object(text: Column, fields: T.StructType) -> Column:
+    """The text as one JSON object with ``fields``; NULL unless it is exactly that. Parsed once."""
+    schema = T.ArrayType(T.StructType([*fields.fields, T.StructField(_END, T.IntegerType())]))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), schema, _STRICT_JSON)
+    whole = F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & (F.try_element_at(p, F.lit(2))[_END] == 1), p[0]))
+    return F.element_at(whole, 1)
+
+
 def message_shape(value: Column | str) -> Column:
     """Classify a message value: 'null', 'not_utf8', 'not_object' or 'object'."""
     v = F.col(value) if isinstance(value, str) else value
-    probe = F.from_json(v.cast("string"), _SHAPE_SCHEMA, _SHAPE_OPTIONS)
-    readable = probe.isNotNull() & probe.getField("_corrupt_record").isNull()
+    readable = single_object(v.cast("string"), T.StructType()).isNotNull()
     return (
         F.when(v.isNull(), F.lit("null"))
         .when(~F.is_valid_utf8(v), F.lit("not_utf8"))
@@ -58,7 +68,7 @@ def decode_value(df: DataFrame, value: str = "value", keep: Sequence[str] = ())
     every pushed-down predicate and parse each value several times.
     """
     v = F.col(value)
-    parsed = F.when(F.is_valid_utf8(v), F.from_json(v.cast("string"), TRANSACTION))
+    parsed = F.when(F.is_valid_utf8(v), single_object(v.cast("string"), TRANSACTION))
     staged = df.select(*keep, v.alias("_value"), F.inline(F.array(parsed)))
     montant = F.col("montant")
     special = F.isnan(montant) | (F.abs(montant) == F.lit(float("inf")))

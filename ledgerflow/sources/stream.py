@@ -66,14 +66,16 @@ def write_messages(
     ``event_timestamp`` order. For Kafka, rows are hash-partitioned by key
     and sorted inside each task, so one producer sends all of a key's
     messages in order (a key with a large share of the traffic is one
-    producer's work, as it is one broker partition's). For a file target,
+    producer's work, as it is one broker partition's); messages without a key
+    need no order and go anywhere. For a file target,
     rows are range-partitioned by (key, event time), which splits a hot key
     into several ordered files; ``target`` is then a folder written with
-    one sub-folder per topic partition.
+    one sub-folder per topic partition, and ``offset`` rises, with gaps, in the
+    order of the messages.
     """
     encoded = encode_messages(rows, keep=("event_timestamp",))
     if format == "kafka":
-        ordered = encoded.repartition("key").sortWithinPartitions("key", "event_timestamp")
+        ordered = encoded.repartition(F.coalesce("key", "value")).sortWithinPartitions("key", "event_timestamp")
         (
             ordered.select("key", "value")
             .write.format("kafka")
@@ -88,7 +90,7 @@ def write_messages(
         .sortWithinPartitions("partition", "key", "event_timestamp")
     )
     (
-        ordered.select(F.lit(topic).alias("topic"), "partition", "key", "value")
+        ordered.select(F.lit(topic).alias("topic"), "partition", F.monotonically_increasing_id().alias("offset"), "key", "value")
         .write.mode("overwrite")
         .options(**options)
         .partitionBy("partition")

@@ -22,24 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a batch input over the session's cores before per-row parsing.
-
-    A table stored as one unsplittable file scans as a single task, which
-    would leave every JSON parse on one core. When a scan yields fewer
-    partitions than the session has cores, the rows are hash-partitioned on
-    ``keys`` (columns that identify a row, so the spread is even and needs no
-    sort to be repeatable on retry); a large input split into many files is
-    left as it is, so this costs nothing at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
 def _typed(df: DataFrame, schema) -> DataFrame:
     """Only the declared columns, in declared order (the scan reads just these)."""
     return df.select(*schema.fieldNames())
@@ -51,13 +33,13 @@ def quality_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tx_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records of the payment topic, spread over the cores for decoding."""
-    return spread(_typed(read_table(spark, data_dir, "tx_messages", MESSAGE), MESSAGE), "topic", "partition", "offset")
+    """Raw records of the payment topic."""
+    return _typed(read_table(spark, data_dir, "tx_messages", MESSAGE), MESSAGE)
 
 
 def etl_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily landing files of the ETL flow, one row per file, spread over the cores for parsing."""
-    return spread(_typed(read_table(spark, data_dir, "etl_raw_files", LANDING_FILE), LANDING_FILE), "file_name")
+    """Daily landing files of the ETL flow, one row per file."""
+    return _typed(read_table(spark, data_dir, "etl_raw_files", LANDING_FILE), LANDING_FILE)
 
 
 def batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,18 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.sources.messages import decode_messages
+from ledgerflow.sources.storage import path_exists
 from ledgerflow.sources.stream import read_message_stream
 
 
 class CheckpointMismatchError(RuntimeError):
-    """A table exists without its checkpoint (or the other way round)."""
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    """A table exists without the checkpoint that wrote it."""
 
 
 def stamp_processing_time(rows: DataFrame) -> DataFrame:
@@ -85,17 +79,12 @@ def ingest_stream(
     """Start the ingest and return the running query.
 
     ``available_now`` processes what the source holds and stops, for
-    scheduled runs. A table and its checkpoint are created together: the
-    job refuses to start a fresh checkpoint on an existing table (a file
-    sink would then silently skip data), or an existing checkpoint on a
-    missing table.
+    scheduled runs. The job refuses to start a fresh checkpoint on an existing
+    table (a file sink would then silently skip data). A checkpoint without a
+    table is a run that failed before its first commit, and goes on.
     """
-    table_exists = _path_exists(spark, table_path)
-    checkpoint_exists = _path_exists(spark, checkpoint_path)
-    if table_exists != checkpoint_exists:
-        raise CheckpointMismatchError(
-            f"table {table_path} and checkpoint {checkpoint_path} must be created together"
-        )
+    if path_exists(spark, table_path) and not path_exists(spark, checkpoint_path):
+        raise CheckpointMismatchError(f"table {table_path} belongs to a checkpoint other than {checkpoint_path}")
     stream = read_message_stream(spark, source, source_format, **(source_options or {}))
     return append_stream_table(ingest_rows(stream, keep, run), table_path, checkpoint_path, sink_format, available_now)
 

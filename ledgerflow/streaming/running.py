@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions import exact_amount, round_exact
+from ledgerflow.functions import exact_amount, other_amount, round_exact, total
 from ledgerflow.operators.enrich import with_event_day
 from ledgerflow.sources.messages import decode_messages
+from ledgerflow.sources.storage import folder_names, path_exists
 from ledgerflow.sources.stream import read_message_stream
+from ledgerflow.streaming.ingest import CheckpointMismatchError
 
 GROUP = ("ds", "methode_paiement")
 
@@ -28,6 +30,7 @@ def running_totals(decoded: DataFrame) -> DataFrame:
     return dated.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(exact_amount("montant")).alias("amount_sum"),
+        F.sum(other_amount("montant")).alias("other_sum"),
     )
 
 
@@ -40,7 +43,13 @@ def start_running_revenue(
     available_now: bool = False,
     source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start the running-totals stream; each micro-batch writes the complete totals."""
+    """Start the running-totals stream; each micro-batch writes the complete totals.
+
+    A new checkpoint counts from nothing and numbers its epochs from 0, so it is
+    refused where totals of an earlier checkpoint exist.
+    """
+    if path_exists(spark, totals_path) and not path_exists(spark, checkpoint_path):
+        raise CheckpointMismatchError(f"totals {totals_path} belong to a checkpoint other than {checkpoint_path}")
     stream = read_message_stream(spark, source, source_format, **(source_options or {}))
     totals = running_totals(decode_messages(stream, keep=()))
 
@@ -58,16 +67,15 @@ def start_running_revenue(
 
 
 def current_revenue(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Current totals from the latest epoch folder, revenue rounded R2.
+    """Current totals from the latest complete epoch folder, revenue rounded R2.
 
-    Only the epoch numbers (folder names) are read to find the latest; the
-    filter on it prunes every other epoch folder from the scan.
+    The latest epoch is found by folder names, so no other epoch's files are opened.
     """
-    epochs = spark.read.parquet(totals_path)
-    latest = epochs.agg(F.max("epoch")).first()[0]
-    snapshot = epochs.where(F.col("epoch") == F.lit(latest))
+    epochs = [int(name.removeprefix("epoch=")) for name in folder_names(spark, totals_path) if name.startswith("epoch=")]
+    latest = next(e for e in sorted(epochs, reverse=True) if path_exists(spark, f"{totals_path}/epoch={e}/_SUCCESS"))
+    snapshot = spark.read.parquet(f"{totals_path}/epoch={latest}")
     return snapshot.select(
         *GROUP,
         F.col("rows").cast("long").alias("rows"),
-        round_exact(F.coalesce(F.col("amount_sum").cast("double"), F.lit(0.0)), 2).alias("revenue"),
+        round_exact(F.coalesce(total(F.col("amount_sum"), F.col("other_sum")), F.lit(0.0)), 2).alias("revenue"),
     )

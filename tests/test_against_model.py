@@ -7,7 +7,7 @@ import math
 import pytest
 
 import model as M
-from conftest import assert_same, data_dir
+from table_helpers import assert_same, data_dir
 from ledgerflow.plans import daily, etl, topic
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]

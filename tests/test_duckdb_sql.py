@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from ledgerflow.plans import daily, daily_sql, etl, etl_sql, files, quality_routing, topic, topic_sql
 from ledgerflow.streaming import jobs
 

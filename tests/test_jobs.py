@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model as M
-from conftest import assert_same, data_dir
+from table_helpers import assert_same, data_dir
 from ledgerflow.operators.quality import QualityGateError
 from ledgerflow.plans import etl, files, quality_routing, topic
 from ledgerflow.schemas import INGESTED

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from ledgerflow.plans import daily, etl, files, quality_routing, topic
 from ledgerflow.streaming import jobs
 

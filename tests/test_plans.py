@@ -2,12 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from ledgerflow.operators import enrich, metrics
 from ledgerflow.plans.joins import keep_days
 from ledgerflow.sources.landing import landing_records
 from ledgerflow.sources.messages import decode_messages
-from ledgerflow.sources.tables import etl_raw_files, quality_batches, spread, tx_messages
+from ledgerflow.sources.tables import etl_raw_files, quality_batches, tx_messages
+from table_helpers import data_dir
 
 
 def _optimized(df):
@@ -30,11 +30,9 @@ def test_landing_files_are_parsed_once(spark):
     assert _optimized(rows).count("from_json(") == 3
 
 
-def test_spread_leaves_split_inputs_alone(spark):
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(many, "id") is many
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_readers_do_not_shuffle(spark):
+    for read in (tx_messages, etl_raw_files, quality_batches):
+        assert "Exchange" not in _physical(read(spark, data_dir("sf0.001")))
 
 
 def test_daily_report_aggregates_by_hash_and_reads_few_columns(spark):
