@@ -36,7 +36,7 @@ def canonical_lines(text: Column) -> Column:
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))
-    lines = F.transform(F.split(words, "\n"), F.trim)
+    lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
 

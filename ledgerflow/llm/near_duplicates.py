@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.staging import ROW_KEY, first_of_each, sorted_groups, with_row_key, written
+from ledgerflow.llm.staging import ROW_KEY, first_of_each, put_back, set_aside, sorted_groups, with_row_key, written
 from ledgerflow.llm.words import mix, shingles, split_words, text_slices
 
 SHINGLE_WORDS = 5
@@ -196,7 +196,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without all but the first of each near-duplicate class, columns unchanged."""
     classes = near_duplicate_classes(docs)
     kept = classes.where("kept").select(*ROW_KEY).distinct()
-    return first_of_each(docs, kept).select(*docs.columns)
+    return put_back(first_of_each(set_aside(docs, "doc_id", "text"), kept), docs.columns, "doc_id", "text")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

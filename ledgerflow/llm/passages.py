@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.staging import ROW_KEY, sorted_groups, with_row_key, written
+from ledgerflow.llm.staging import ROW_KEY, put_back, set_aside, sorted_groups, with_row_key, written
 from ledgerflow.llm.words import mix, split_words, text_slices
 
 SEED_WORDS = 6
@@ -302,10 +302,11 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         ),
         lambda s: F.concat(s["kept"], F.substring(body, s["at"] + 1, F.octet_length("text"))).cast("string"),
     )
-    kept = with_row_key(docs).join(spans, ROW_KEY, "left").withColumn("text", F.when(F.isnull("spans"), F.col("text")).otherwise(cut))
-    if "n_chars" in docs.columns:
+    own = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
+    kept = with_row_key(set_aside(docs, *own)).join(spans, ROW_KEY, "left").withColumn("text", F.when(F.isnull("spans"), F.col("text")).otherwise(cut))
+    if "n_chars" in own:
         kept = kept.withColumn("n_chars", F.when(F.isnull("spans"), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return kept.select(*docs.columns)
+    return put_back(kept, docs.columns, *own)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,17 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.Table.from_batches(held)
 
 
+def set_aside(docs: DataFrame, *own: str) -> DataFrame:
+    """``own`` columns, and the rest in one struct, so that no working column can clash with theirs."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in own]
+    return docs.select(*own, *([F.struct(*rest).alias("others")] if rest else []))
+
+
+def put_back(docs: DataFrame, columns: list[str], *own: str) -> DataFrame:
+    """The original ``columns`` of a table from :func:`set_aside`."""
+    return docs.select(*(F.col(c) if c in own else F.col("others").getField(c).alias(c) for c in columns))
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add a key that only repeated rows (equal id and text) share; it survives any reordering."""
     text = F.coalesce("text", F.lit(""))
