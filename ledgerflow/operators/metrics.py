@@ -279,6 +279,15 @@ def column_null_profile(rows: DataFrame, columns: Sequence[str] = TRANSACTION_FI
     )
 
 
+def daily_distinct_users(rows: DataFrame, user: str = "user_id", by: Sequence[str] = BY_DAY) -> DataFrame:
+    """Rows and exact number of different non-NULL customers per day.
+
+    Customers are made distinct per (day, customer) first, so a large day spreads over tasks.
+    """
+    per_user = rows.groupBy(*by, user).agg(_count().alias("_rows"))
+    return per_user.groupBy(*by).agg(F.sum("_rows").alias("rows"), F.count(user).alias("distinct_users"))
+
+
 def approx_daily_distinct_users(rows: DataFrame, lg_config_k: int = 16, user: str = "user_id", by: Sequence[str] = BY_DAY) -> DataFrame:
     """Exact row count and an HLL sketch estimate of distinct customers per day.
 

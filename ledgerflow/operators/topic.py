@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import parse_event_time, round_exact, utc_day
+from ledgerflow import constants as C
+from ledgerflow.functions import parse_event_time, round_exact, total_amount, utc_day
 from ledgerflow.sources.messages import classify_messages, decode_messages
 from ledgerflow.schemas import TRANSACTION_FIELDS
 
@@ -113,6 +114,39 @@ def dedupe_transactions(decoded: DataFrame) -> DataFrame:
     return best.select("id_transaction", "_kept.*").select(*TRANSACTION_FIELDS, "partition", "offset")
 
 
+def failed_payment_recovery(payments: DataFrame, window: int = 3600) -> DataFrame:
+    """Per UTC day of failed payments: ``failed``, ``recovered`` and the ``lost_amount`` of the others.
+
+    A failed payment is recovered when the same customer has a successful one later,
+    by at most ``window`` seconds. ``payments`` has one row per transaction. Time is cut
+    into stretches of one window: the next success lies in the payment's own stretch or
+    is the first of the following one, so a busy customer's payments spread over tasks
+    and no pairs are made.
+    """
+    width = window * 1_000_000
+    micros = F.unix_micros(parse_event_time("event_timestamp"))
+    timed = payments.select("user_id", "montant", "statut", micros.alias("at")).where("user_id IS NOT NULL AND at IS NOT NULL")
+    timed = timed.withColumn("stretch", F.floor(F.col("at") / F.lit(width)))
+    success = F.when(F.col("statut") == F.lit(C.SUCCESS), F.col("at"))
+    later = Window.partitionBy("user_id", "stretch").orderBy("at").rangeBetween(1, Window.unboundedFollowing)
+    first = timed.where(success.isNotNull()).groupBy("user_id", (F.col("stretch") - 1).alias("stretch")).agg(F.min("at").alias("first_next"))
+    failed = (
+        timed.withColumn("next", F.min(success).over(later))
+        .where(F.col("statut") == F.lit(C.FAILED))
+        .join(first, on=["user_id", "stretch"], how="left")
+    )
+    recovered = F.coalesce(F.coalesce("next", "first_next") - F.col("at") <= F.lit(width), F.lit(False))
+    return (
+        failed.select(utc_day(F.timestamp_micros("at")).alias("ds"), recovered.alias("recovered"), "montant")
+        .groupBy("ds")
+        .agg(
+            F.count(F.lit(1)).alias("failed"),
+            F.count_if("recovered").alias("recovered"),
+            round_exact(F.coalesce(total_amount(F.when(~F.col("recovered"), F.col("montant"))), F.lit(0.0)), 2).alias("lost_amount"),
+        )
+    )
+
+
 def event_time_lags(messages: DataFrame) -> DataFrame:
     """Per message: its event time as a UTC timestamp and its lag behind the broker time."""
     decoded = decode_messages(messages, keep=(*MESSAGE_ID, "timestamp"))

@@ -242,3 +242,8 @@ def gate_route_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_rows",
         "anomaly_rate_pct",
     )
+
+
+def daily_distinct_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and exact number of different customers per day."""
+    return metrics.daily_distinct_users(_rows(spark, data_dir))

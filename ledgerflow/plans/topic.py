@@ -109,3 +109,8 @@ def hourly_payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_messages(tx_messages(spark, data_dir), keep=())
     timed = decoded.withColumn("event_time", event_time_of("event_timestamp"))
     return metrics.hourly_volume(timed)
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed payments per day that the same customer made good within an hour."""
+    return topic.failed_payment_recovery(dedupe_ingested_transactions(spark, data_dir))

@@ -32,6 +32,11 @@ def quality_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(read_table(spark, data_dir, "quality_batches", BATCH), BATCH)
 
 
+def quality_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days delivered again, with the ``run_at`` of each rerun."""
+    return read_table(spark, data_dir, "quality_reruns").select(*BATCH.fieldNames(), "run_at")
+
+
 def tx_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records of the payment topic."""
     return _typed(read_table(spark, data_dir, "tx_messages", MESSAGE), MESSAGE)
