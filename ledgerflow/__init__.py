@@ -15,6 +15,7 @@ Layout:
 * ``operators``  enrichment, metrics, quality rules, routing, topic reports
 * ``plans``      end-to-end jobs over a folder of tables
 * ``streaming``  Structured Streaming ingest and running totals
+* ``llm``        jobs on text corpora (optional)
 
 Run jobs from Python or with ``python -m ledgerflow`` (see the README).
 """
