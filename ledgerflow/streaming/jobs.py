@@ -10,13 +10,15 @@ with ``source_format="kafka"`` instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import INGESTED
 from ledgerflow.session import new_run_dir
 from ledgerflow.streaming.ingest import run_ingest_once
 from ledgerflow.streaming.latency import latency_profile
-from ledgerflow.streaming.running import current_revenue, start_running_revenue
+from ledgerflow.streaming.running import current_revenue, late_window_totals, running_totals, start_running_revenue
 
 
 def topic_files(data_dir: str) -> tuple[str, dict[str, str]]:
@@ -40,9 +42,9 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/table").select(*INGESTED.fieldNames())
 
 
-def stream_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the running totals over the whole topic and return the current totals."""
-    run_dir = new_run_dir(spark, "running-revenue")
+def _whole_topic_totals(spark: SparkSession, data_dir: str, totals_of: Callable[[DataFrame], DataFrame]) -> str:
+    """Run a totals stream over the whole topic and return the folder of its totals."""
+    run_dir = new_run_dir(spark, "running-totals")
     source, options = topic_files(data_dir)
     query = start_running_revenue(
         spark,
@@ -52,11 +54,23 @@ def stream_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         source_format="parquet",
         available_now=True,
         source_options=options,
+        totals_of=totals_of,
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current_revenue(spark, f"{run_dir}/totals")
+    return f"{run_dir}/totals"
+
+
+def stream_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the running totals over the whole topic and return the current totals."""
+    return current_revenue(spark, _whole_topic_totals(spark, data_dir, running_totals))
+
+
+def stream_late_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per event day that close an hour after the day, with later messages counted apart."""
+    totals = _whole_topic_totals(spark, data_dir, late_window_totals)
+    return current_revenue(spark, totals, by=("ds",), more=("late_rows",))
 
 
 def ingest_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:

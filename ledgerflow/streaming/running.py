@@ -10,6 +10,8 @@ the same however long the stream has run.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +36,25 @@ def running_totals(decoded: DataFrame) -> DataFrame:
     )
 
 
+def late_window_totals(decoded: DataFrame, delay: int = 3600) -> DataFrame:
+    """Rows and amounts per event day until the day is closed, and messages that came too late.
+
+    A day is closed for a message when its end lies ``delay`` seconds or more before the
+    message's own broker time. Late messages are counted apart and change nothing else,
+    so the totals do not depend on the order of arrival.
+    """
+    dated = with_event_day(decoded)
+    day_end = (F.unix_date("ds") + 1).cast("long") * 86_400_000_000
+    late = F.coalesce(day_end <= F.unix_micros("timestamp") - F.lit(delay * 1_000_000), F.lit(False))
+    amount = F.when(~late, F.col("montant"))
+    return dated.groupBy("ds").agg(
+        F.count_if(~late).alias("rows"),
+        F.sum(exact_amount(amount)).alias("amount_sum"),
+        F.sum(other_amount(amount)).alias("other_sum"),
+        F.count_if(late).alias("late_rows"),
+    )
+
+
 def start_running_revenue(
     spark: SparkSession,
     source: str,
@@ -42,16 +63,19 @@ def start_running_revenue(
     source_format: str = "kafka",
     available_now: bool = False,
     source_options: dict[str, str] | None = None,
+    totals_of: Callable[[DataFrame], DataFrame] = running_totals,
 ) -> StreamingQuery:
     """Start the running-totals stream; each micro-batch writes the complete totals.
 
+    ``totals_of`` aggregates decoded messages, which carry the broker's ``timestamp``.
+
     A new checkpoint counts from nothing and numbers its epochs from 0, so it is
     refused where totals of an earlier checkpoint exist.
     """
     if path_exists(spark, totals_path) and not path_exists(spark, checkpoint_path):
         raise CheckpointMismatchError(f"totals {totals_path} belong to a checkpoint other than {checkpoint_path}")
     stream = read_message_stream(spark, source, source_format, **(source_options or {}))
-    totals = running_totals(decode_messages(stream, keep=()))
+    totals = totals_of(decode_messages(stream, keep=("timestamp",)))
 
     def write_epoch(changed: DataFrame, epoch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch_id}")
@@ -66,8 +90,8 @@ def start_running_revenue(
     return writer.start()
 
 
-def current_revenue(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Current totals from the latest complete epoch folder, revenue rounded R2.
+def current_revenue(spark: SparkSession, totals_path: str, by: Sequence[str] = GROUP, more: Sequence[str] = ()) -> DataFrame:
+    """Current totals from the latest complete epoch folder, revenue rounded R2, with ``more`` counts.
 
     The latest epoch is found by folder names, so no other epoch's files are opened.
     """
@@ -75,7 +99,8 @@ def current_revenue(spark: SparkSession, totals_path: str) -> DataFrame:
     latest = next(e for e in sorted(epochs, reverse=True) if path_exists(spark, f"{totals_path}/epoch={e}/_SUCCESS"))
     snapshot = spark.read.parquet(f"{totals_path}/epoch={latest}")
     return snapshot.select(
-        *GROUP,
+        *by,
         F.col("rows").cast("long").alias("rows"),
         round_exact(F.coalesce(total(F.col("amount_sum"), F.col("other_sum")), F.lit(0.0)), 2).alias("revenue"),
+        *more,
     )

@@ -1,6 +1,7 @@
 """Days delivered again, jobs run twice into one folder, and figures that must lose nothing."""
 
 import datetime as dt
+import math
 from collections import Counter
 
 import duckdb
@@ -13,7 +14,9 @@ from ledgerflow.operators.topic import failed_payment_recovery
 from ledgerflow.plans import daily, etl, quality_routing, reruns
 from ledgerflow.plans.topic import dedupe_ingested_transactions
 from ledgerflow.schemas import BATCH, LANDING_FILE
-from ledgerflow.sources.messages import decode_value
+from ledgerflow.sources.messages import decode_messages, decode_value
+from ledgerflow.sources.tables import tx_messages
+from ledgerflow.streaming import jobs
 from ledgerflow.streaming.ingest import CheckpointMismatchError
 from ledgerflow.streaming.running import current_revenue, start_running_revenue
 from table_helpers import data_dir
@@ -114,3 +117,21 @@ def test_new_checkpoint_over_old_totals_is_refused(spark, tmp_path):
     with pytest.raises(CheckpointMismatchError):
         start_running_revenue(spark, topic, totals, str(tmp_path / "two"), **source)
     assert current_revenue(spark, totals).count() == before > 0
+
+
+def test_late_messages_are_counted_apart(spark):
+    data = data_dir("sf0.001")
+    event = parse_event_time("event_timestamp").alias("event")
+    rows = decode_messages(tx_messages(spark, data), keep=("timestamp",)).select(event, "timestamp", "montant").where("event IS NOT NULL").collect()
+    want = {}
+    for r in rows:
+        end = dt.datetime.combine(r.event.date() + dt.timedelta(1), dt.time())
+        late = end <= r.timestamp - dt.timedelta(hours=1)
+        day = want.setdefault(r.event.date(), [0, 0.0, 0])
+        day[0] += not late
+        day[1] += 0 if late or r.montant is None or math.isnan(r.montant) else r.montant
+        day[2] += late
+    found = jobs.stream_late_window_totals(spark, data).collect()
+    assert sum(r.late_rows for r in found) > 0
+    assert {(r.ds, r.rows, r.late_rows) for r in found} == {(d, n, late) for d, (n, _, late) in want.items()}
+    assert all(abs(r.revenue - want[r.ds][1]) < 0.006 for r in found)
