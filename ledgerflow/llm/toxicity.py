@@ -36,7 +36,7 @@ DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 FEATURES = [
     "lexicon_density", "stem_density", "mean_weight", "top_weight", "hits", "near_second_person", "second_person_density",
     "capital_rate", "capital_word_rate", "punctuation_rate", "exclamation_rate", "mixed_word_rate", "disguised_hits", "log_words",
-]
+]
 
 
 class Lexicon(NamedTuple):
@@ -118,7 +118,7 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
             bytes_in(capital) / letters, per_text((in_word[0] == size) & (size > 1)) / total, bytes_in(sign) / letters, bytes_in(data == 33) / letters,
             per_text((in_word[1] > 0) & (in_word[1] < size)) / total, np.maximum(undone - hits, 0), np.log1p(counts),
         ]
-    )
+    )
 
 
 def with_features(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
