@@ -6,6 +6,10 @@ one text that represents all its holders, never to every other holder, which kee
 work in proportion to the text however common a passage is. Matches between two texts
 are chained in order, with costs for gaps, by a Fenwick tree of best chain ends; the
 words around each chain are then aligned, and passages of enough words are reported.
+
+One text cannot stand for every text that shares a seed, so equal runs of enough words
+that no such passage covers are then matched by a hash of the entire run. No equal
+passage is missed, however common its parts are elsewhere.
 """
 
 from __future__ import annotations
@@ -204,7 +208,16 @@ def slice_words(piece: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.hash, words.start + lead, words.end + lead
 
 
-def chains_between(docs: DataFrame) -> DataFrame:
+def shared_places(docs: DataFrame) -> DataFrame:
+    """``row_hash, at`` of each seed that several texts hold, and ``other_row, other_at`` in the one that represents them."""
+    found = seeds(docs)
+    first_row = F.when(F.col("is_first"), F.col("row_hash"))
+    shared = found.groupBy("seed").agg(F.min("row_hash").alias("other_row"), F.max("row_hash").alias("last_row"), F.min_by("at", first_row).alias("other_at"))
+    shared = shared.where("other_row != last_row").drop("last_row")
+    return found.select("seed", "row_hash", "at").join(shared, "seed").drop("seed")
+
+
+def chains_between(places: DataFrame) -> DataFrame:
     """``row_hash, other_row, start, last, other_start, other_last`` of each chain of two or more matches."""
 
     def chain(batches):
@@ -218,18 +231,101 @@ def chains_between(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*keys, *places], names)
 
     names = ["row_hash", "other_row", "start", "last", "other_start", "other_last"]
-    found = seeds(docs)
-    first_row = F.when(F.col("is_first"), F.col("row_hash"))
-    shared = found.groupBy("seed").agg(F.min("row_hash").alias("other_row"), F.max("row_hash").alias("last_row"), F.min_by("at", first_row).alias("other_at"))
-    shared = shared.where("other_row != last_row").drop("last_row")
-    matches = found.select("seed", "row_hash", "at").join(shared, "seed").where("row_hash != other_row").drop("seed")
     return (
-        matches.repartition("row_hash", "other_row")
+        places.where("row_hash != other_row")
+        .repartition("row_hash", "other_row")
         .sortWithinPartitions("row_hash", "other_row")
         .mapInArrow(chain, "row_hash long, other_row long, start int, last int, other_start int, other_last int")
     )
 
 
+def open_runs(start: np.ndarray, end: np.ndarray, shared: list[int], spans: list[dict], min_words: int) -> np.ndarray:
+    """First words of the runs of ``min_words`` that another text may hold and no span covers.
+
+    Equal runs choose equal seeds in every window that lies inside them, so a run with
+    a window without ``shared`` seeds occurs in no other text.
+    """
+    count = len(start) - min_words + 1
+    if count < 1:
+        return np.zeros(0, np.int64)
+    is_open = np.ones(count, bool)
+    windows = min_words - SEED_WORDS - WINDOW + 2
+    if windows > 0:
+        held = np.zeros(len(start) - SEED_WORDS + 2, np.int64)
+        held[np.searchsorted(start, shared) + 1] = 1
+        held = np.cumsum(held)
+        filled = np.concatenate(([0], np.cumsum(held[WINDOW:] > held[:-WINDOW])))
+        is_open = filled[windows:] - filled[:-windows] == windows
+    for span in spans:
+        low, high = np.searchsorted(start, span["start_byte"]), np.searchsorted(end, span["end_byte"], side="right")
+        is_open[low : max(low, high - min_words + 1)] = False
+    return np.flatnonzero(is_open)
+
+
+def hashed_runs(docs: DataFrame, places: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    """``run`` (hash of its words), ``row_hash, word, at, end`` of the runs that :func:`open_runs` finds."""
+
+    def find(batches):
+        for batch in batches:
+            for rows in text_slices(batch, "text"):
+                words = split_words(rows["text"])
+                chosen = []
+                for i, j, shared, spans in zip(words.first[:-1], words.first[1:], rows["shared"].to_pylist(), rows["spans"].to_pylist(), strict=True):
+                    chosen.append(open_runs(words.start[i:j], words.end[i:j], shared or [], spans or [], min_words))
+                owner = np.repeat(np.arange(len(rows)), [len(c) for c in chosen])
+                place = np.concatenate(chosen)
+                word = place + words.first[owner]
+                run = np.zeros(len(word), np.uint64)
+                for k in range(min_words):
+                    run = run * np.uint64(0x9E3779B97F4A7C15) + words.hash[word + k]
+                numbers = [place, words.start[word], words.end[word + min_words - 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mix(run).view(np.int64)), rows["row_hash"].take(pa.array(owner)), *(pa.array(x.astype(np.int32)) for x in numbers)],
+                    ["run", "row_hash", "word", "at", "end"],
+                )
+
+    shared = places.groupBy("row_hash").agg(F.collect_set("at").alias("shared"))
+    spans = passages.groupBy("row_hash").agg(F.collect_set(F.struct("start_byte", "end_byte")).alias("spans"))
+    # Runs shorter than a window of seeds may be shared without any shared seed.
+    kind = "inner" if min_words >= SEED_WORDS + WINDOW - 1 else "left"
+    texts = docs.select("row_hash", "text").join(shared.join(spans, "row_hash", "left"), "row_hash", kind)
+    return texts.mapInArrow(find, "run long, row_hash long, word int, at int, end int")
+
+
+def equal_passages(docs: DataFrame, places: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    """Equal passages that ``passages`` leaves in more than one text, in the same columns."""
+
+    def join_runs(batches):
+        for table in sorted_groups(batches, ["row_hash", "other_row"]):
+            word, other = (table[c].to_numpy().astype(np.int64) for c in ("word", "other_word"))
+            order = np.lexsort((word, word - other))
+            word, shift = word[order], (word - other)[order]
+            # Runs that overlap or touch at the same distance in both texts are one passage.
+            cut = np.flatnonzero((np.diff(shift) != 0) | (np.diff(word) > min_words)) + 1
+            first, last = np.concatenate(([0], cut)), np.concatenate((cut, [len(word)])) - 1
+            head, tail = table.take(pa.array(order[first])).combine_chunks(), table.take(pa.array(order[last])).combine_chunks()
+            columns = [head["row_hash"], head["other_row"], head["at"], tail["end"], head["other_at"], tail["other_end"], pa.chunked_array([pa.array((word[last] - word[first] + min_words).astype(np.int32))])]
+            yield from pa.Table.from_arrays(columns, names).to_batches()
+
+    names = ["row_hash", "other_row", "start_byte", "end_byte", "other_start_byte", "other_end_byte", "n_words"]
+    runs = written(hashed_runs(docs, places, passages, min_words), "runs")
+    several = runs.groupBy("run").agg(F.min("row_hash").alias("other_row"), F.max("row_hash").alias("last_row")).where("other_row != last_row").drop("last_row")
+    held = written(runs.join(several, "run"), "equal-runs")
+    place = F.min(F.struct("word", "at", "end")).alias("place")
+    others = held.where("row_hash = other_row").groupBy("run").agg(place).select("run", *(F.col("place")[c].alias(f"other_{c}") for c in ("word", "at", "end")))
+    found = (
+        held.where("row_hash != other_row")
+        .join(others, "run")
+        .drop("run")
+        .repartition("row_hash", "other_row")
+        .sortWithinPartitions("row_hash", "other_row")
+        .mapInArrow(join_runs, "row_hash long, other_row long, start_byte int, end_byte int, other_start_byte int, other_end_byte int, n_words int")
+    )
+    ids = docs.select("doc_id", *ROW_KEY).distinct()
+    other_ids = ids.select(F.col("row_hash").alias("other_row"), F.col("doc_id").alias("other_doc_id"))
+    return found.join(ids, "row_hash").join(other_ids, "other_row").withColumn("n_equal", F.col("n_words")).select(passages.columns)
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``min_words`` or more that a text shares with the one that represents them.
 
@@ -241,7 +337,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     no passages; other columns are ignored.
     """
     keyed = with_row_key(docs.select("doc_id", "text"))
-    chains = written(chains_between(keyed).withColumn("chain", F.xxhash64("row_hash", "other_row", "start", "other_start")), "chains")
+    places = written(shared_places(keyed), "places")
+    chains = written(chains_between(places).withColumn("chain", F.xxhash64("row_hash", "other_row", "start", "other_start")), "chains")
 
     def reach(row: str, start: str, last: str, side: bool) -> DataFrame:
         begin = F.greatest(F.col(start) - MARGIN_BYTES, F.lit(0))
@@ -280,7 +377,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, row_hash long, row_bytes int, start_byte int, end_byte int, other_doc_id {kind}, other_start_byte int, other_end_byte int, n_words int, n_equal int"
     found = slices.repartition("chain").sortWithinPartitions("chain").mapInArrow(compare, columns)
-    return found.dropDuplicates([*ROW_KEY, "start_byte", "end_byte", "other_doc_id"])
+    found = written(found.dropDuplicates([*ROW_KEY, "start_byte", "end_byte", "other_doc_id"]), "aligned-passages")
+    return found.union(equal_passages(keyed, places, found, min_words))
 
 
 def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

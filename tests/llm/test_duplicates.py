@@ -79,6 +79,20 @@ def test_shared_passages_are_found_and_cut(spark, make_text):
     assert all(make_text(i, 90) in left[i] for i in range(8))
 
 
+def test_equal_passages_of_common_sentences_are_found(spark, make_text):
+    sentences = [make_text(200 + k, 20) for k in range(3)]
+    shared = " ".join(sentences)
+    texts = {i: f"{make_text(i, 70)} {sentences[i % 3]} {make_text(100 + i, 70)}" for i in range(60)}
+    texts |= {i: f"{make_text(i, 70)} {shared} {make_text(100 + i, 70)}" for i in (60, 61)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    (found,) = repeated_passages(docs).collect()
+    assert {found.doc_id, found.other_doc_id} == {60, 61} and found.n_words == found.n_equal == 60
+    assert texts[found.doc_id][found.start_byte : found.end_byte] == shared
+    assert texts[found.other_doc_id][found.other_start_byte : found.other_end_byte] == shared
+    left = {r.doc_id: r.text for r in cut_repeated_passages(docs).collect()}
+    assert sum(shared in t for t in left.values()) == 1 and all(left[i] == texts[i] for i in range(60))
+
+
 def test_passages_of_odd_documents(odd_documents, no_documents):
     cut = cut_repeated_passages(odd_documents)
     assert cut.columns == odd_documents.columns and cut.count() == odd_documents.count()
