@@ -153,7 +153,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, groups: DataFrame, similarity:
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Class and links of every row: ``doc_id, class_id, n_links, kept`` and its row key.
+    """Class and links of every row: ``doc_id, class_id, n_links, kept, class_key`` and its row key.
 
     Two texts are linked when their sets of five-word shingles have a Jaccard
     similarity of ``similarity`` or more (a text of fewer words is one shingle); a
@@ -161,6 +161,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, reca
     the other rows linked directly, equal texts included. ``kept`` marks the first row
     of each class; rows equal in id and text are all marked, and count as one when rows
     are removed. NULL texts and texts without words are linked with nothing and kept.
+    ``class_key`` tells classes apart even where ids are NULL or repeat; it is NULL for
+    texts without words.
     Every input row is returned; other columns are ignored.
     """
     rows = written(sketches(docs, similarity, recall), "sketches")
@@ -188,6 +190,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, reca
         F.when(F.isnull("set_id"), F.col("doc_id")).otherwise(F.col("class_first.doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (F.isnull("set_id") | is_first).alias("kept"),
+        F.when(F.isnotnull("set_id"), F.xxhash64("class_first")).alias("class_key"),
         *ROW_KEY,
     )
 
@@ -201,4 +204,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet")).drop(*ROW_KEY)
+    return near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("class_key", *ROW_KEY)

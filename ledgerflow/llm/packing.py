@@ -1,9 +1,9 @@
 """Training sequences of fixed length packed from whole documents.
 
-A sequence holds at most one piece of each source and of each cluster of similar texts,
+A sequence holds at most one piece of each source and of each class of near copies,
 so no example trains on copies or on one site alone. Pieces enter by falling size; each
 goes into the fullest open sequence that still has room and holds neither its source
-nor its cluster.
+nor its class.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import shingles, split_words, text_buffer, text_slices
+from ledgerflow.llm.near_duplicates import near_duplicate_classes
+from ledgerflow.llm.staging import ROW_KEY, with_row_key
+from ledgerflow.llm.words import text_buffer, text_slices
 
 SEQUENCE_BYTES = 8192
-SHINGLE_WORDS = 5
 WINDOW_PIECES = 4096
 WINDOW_BYTES = 32 << 20
 
@@ -72,21 +73,16 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
 
 
 def cut_pieces(docs: DataFrame, capacity: int, with_text: bool) -> DataFrame:
-    """Pieces of every text with its source and cluster; a piece leaves room for an end mark of one byte."""
+    """Pieces of every text with its source and near-duplicate class as ``cluster``; a piece leaves room for an end mark of one byte."""
 
     def cut(batches):
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 data, offsets = text_buffer(rows["text"])
-                hashes, first = shingles(split_words(rows["text"]), SHINGLE_WORDS)
-                # Two texts have the same smallest shingle with a probability equal to their Jaccard similarity.
-                cluster = [int(hashes[i:j].min().view(np.int64)) if j > i else None for i, j in zip(first[:-1], first[1:], strict=True)]
                 cuts = [cut_places(data[i:j], capacity - 1) for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
                 owner = pa.array(np.repeat(np.arange(len(rows)), [len(c) - 1 for c in cuts]))
                 columns = {
-                    "doc_id": rows["doc_id"].take(owner),
-                    "source": rows["source"].take(owner),
-                    "cluster": pa.array(cluster, pa.int64()).take(owner),
+                    **{n: rows[n].take(owner) for n in (*ROW_KEY, "doc_id", "source")},
                     "piece": pa.array([k for c in cuts for k in range(len(c) - 1)], pa.int32()),
                     "start_byte": pa.array([x for c in cuts for x in c[:-1]], pa.int32()),
                     "n_bytes": pa.array([y - x for c in cuts for x, y in zip(c[:-1], c[1:], strict=True)], pa.int32()),
@@ -97,8 +93,10 @@ def cut_pieces(docs: DataFrame, capacity: int, with_text: bool) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     types = {n: docs.schema[n].dataType.simpleString() for n in ("doc_id", "source")}
-    columns = f"doc_id {types['doc_id']}, source {types['source']}, cluster long, piece int, start_byte int, n_bytes int"
-    return docs.select("doc_id", "source", "text").mapInArrow(cut, columns + ", text string" * with_text)
+    columns = f"row_hash long, row_bytes int, doc_id {types['doc_id']}, source {types['source']}, piece int, start_byte int, n_bytes int"
+    pieces = with_row_key(docs.select("doc_id", "source", "text")).mapInArrow(cut, columns + ", text string" * with_text)
+    classes = near_duplicate_classes(docs).groupBy(*ROW_KEY).agg(F.max("class_key").alias("cluster"))
+    return pieces.join(classes, ROW_KEY, "left").drop(*ROW_KEY)
 
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_BYTES, with_text: bool = False) -> DataFrame:

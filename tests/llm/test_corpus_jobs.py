@@ -35,6 +35,16 @@ def test_sequences_are_whole_and_free_of_conflicts(odd_documents, no_documents):
     assert packing.pack_documents(no_documents).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, make_text):
+    texts = []
+    for i in range(30):
+        words = make_text(300, 100).split()
+        words[3 * i + 5] = f"new{i}"  # any two texts have a similarity of 0.8 or more
+        texts.append((i, None, " ".join(words)))
+    rows = packing.pack_documents(spark.createDataFrame(texts, "doc_id long, source string, text string").coalesce(1)).collect()
+    assert len({r.sequence_id for r in rows}) == len(rows) == 30
+
+
 def test_archives_give_every_page_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_ENTRIES", 4)
     made = [(i, f"https://www.Site{i % 3}.example.com:80/p/{i % 7}?q={i}", f"<p>page {i % 11} é</p>") for i in range(60)]
