@@ -1,5 +1,7 @@
 """Known licence texts and notices by SPDX identifier, as published, without holder lines."""
 
+from pathlib import Path
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"""
 _MIT_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
@@ -10,6 +12,33 @@ _BSD_GRANT = """Redistribution and use in source and binary forms, with or witho
 _BSD_NAMES = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
 _BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+# Lines that usual licence files begin with.
+_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "MIT-0": ["MIT No Attribution"],
+    "ISC": ["ISC License", "The ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License"],
+    "Zlib": ["zlib License", "The zlib License"],
+}
+# Full texts in files, with the number of title lines that each begins with.
+_TITLE_LINES = {"Apache-2.0": 3, "GPL-2.0-only": 2, "GPL-3.0-only": 2, "MPL-2.0": 2, "CC0-1.0": 2}
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """Each text in a file with and without its title, and with and without the advice after its terms."""
+    found = []
+    for name, titles in _TITLE_LINES.items():
+        text = (Path(__file__).parent / "known_licenses" / f"{name}.txt").read_text("utf-8")
+        lines = [line for line in text.splitlines() if line.strip()]
+        for whole in ("\n".join(lines), "\n".join(lines[titles:])):
+            terms, end, _ = whole.partition(_END_OF_TERMS)
+            found += [(name, whole), (name, terms + end), (name, terms)]
+    return found
+
+
 LICENSE_TEXTS = [
     ("MIT", f"{_MIT_GRANT}, subject to the following conditions:\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n{_MIT_WARRANTY}"),
     ("MIT-0", f"{_MIT_GRANT}.\n{_MIT_WARRANTY}"),
@@ -44,3 +73,5 @@ Permission is granted to anyone to use this software for any purpose, including
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
+LICENSE_TEXTS += [(name, f"{title}\n{text}") for name, text in LICENSE_TEXTS[:7] for title in _TITLES[name]]
+LICENSE_TEXTS += _full_texts()

@@ -28,7 +28,13 @@ EQUIVALENT_SPELLINGS = {
     "merchantibility": "merchantability",
     "share alike": "sharealike",
 }
-COPYRIGHT_LINE = r"^(copyright|c) (c )?.*\b(19|20)[0-9][0-9]\b|^copyright c |^all rights reserved$"
+# A longer line holds more than a copyright statement and is kept.
+COPYRIGHT_LINE = r"^(copyright|c) (\S+ ){0,20}(19|20)[0-9][0-9]( \S+){0,20}$|^copyright c( \S+){1,20}$|^all rights reserved$"
+# A copyright statement with the licence's first words after it on the same line.
+COPYRIGHT_BEFORE_TERMS = (
+    r"\bcopyright (c|(19|20)[0-9][0-9]) (\S+ ){0,20}?"
+    r"(?=permission is hereby granted|permission to use copy|redistribution and use in source|this software is provided as is without any express)"
+)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -36,6 +42,7 @@ def canonical_lines(text: Column) -> Column:
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))
+    words = F.regexp_replace(words, COPYRIGHT_BEFORE_TERMS, "")
     lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
@@ -62,10 +69,10 @@ def scan_licenses(docs: DataFrame, texts: list[tuple[str, str]] = LICENSE_TEXTS)
     without words match nothing. Other columns are ignored.
     """
     known = known_digests(docs.sparkSession, texts)
-    shortest, longest = known.agg(F.min("length"), F.max("length")).first()
+    lengths = [r.length for r in known.select("length").distinct().collect()]
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     # A line of another length than any known text can't equal one.
-    fitting = F.filter("lines", lambda line: F.length(line).between(shortest, longest))
+    fitting = F.filter("lines", lambda line: F.length(line).isin(lengths))
     digests = lines.select(
         "doc_id",
         F.sha2(whole_text(F.col("lines")), 256).alias("text_digest"),

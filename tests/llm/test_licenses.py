@@ -1,5 +1,8 @@
 """Licence texts are found whatever their case, punctuation, line breaks and holders."""
 
+from pathlib import Path
+
+from ledgerflow.llm import licenses
 from ledgerflow.llm.license_texts import LICENSE_TEXTS
 from ledgerflow.llm.licenses import scan_licenses
 
@@ -16,6 +19,17 @@ def test_whole_texts(spark):
     assert [found[i][0] for i in range(5)] == ["MIT", "MIT", "MIT", None, None]
 
 
+def test_usual_license_files(spark):
+    mit = next(text for name, text in LICENSE_TEXTS if name == "MIT")
+    usual = f"MIT License\n\nCopyright (c) 2021 Example Holder\n\n{mit}"
+    apache = (Path(licenses.__file__).parent / "known_licenses/Apache-2.0.txt").read_text()
+    other = "Copyright 2021 Example Holder. " + "These are other terms. " * 10
+    found = scan(spark, [usual, usual.replace("\n", " "), f"Copyright (c) 2021 Example Holder {mit}".replace("\n", " "), apache, " ".join(apache.split()), other])
+    assert [found[i][0] for i in range(6)] == ["MIT", "MIT", "MIT", "Apache-2.0", "Apache-2.0", None]
+    empty, kept = (scan_licenses(spark.createDataFrame([(1, t)], "doc_id int, text string")).first().text_digest for t in ("", other))
+    assert empty != kept
+
+
 def test_notices_inside_other_texts(spark):
     found = scan(spark, ["Some words.\n  Released under the MIT Licence!\nMore.\nLicensed under CC BY-NC 4.0", "We were released under the MIT License."])
     assert found == {0: (None, ["CC-BY-NC-4.0", "MIT"]), 1: (None, [])}
