@@ -36,9 +36,12 @@ def matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def choose_pivots(usable: DataFrame) -> np.ndarray:
-    """About the square root of the number of vectors, at most ``MAX_PIVOTS``, chosen by hash; unit length."""
+    """About the square root of the number of vectors, at most ``MAX_PIVOTS``, chosen by hash, all different; unit length."""
     count, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    some = usable.select("embedding").orderBy(F.xxhash64("embedding")).limit(int(np.clip(count**0.5, MIN_PIVOTS, MAX_PIVOTS))).collect()
+    hashed = usable.select("embedding", F.xxhash64("embedding").alias("hash"))
+    # Copies of one vector would fill the places of several pivots.
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(int(np.clip(count**0.5, MIN_PIVOTS, MAX_PIVOTS)))
+    some = hashed.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.first("embedding").alias("embedding")).orderBy("hash").collect()
     pivots = np.zeros((len(some), width))
     for i, row in enumerate(some):
         pivots[i, : len(row.embedding)] = row.embedding

@@ -100,6 +100,12 @@ def test_passages_of_odd_documents(odd_documents, no_documents):
     assert repeated_passages(no_documents).count() == 0
 
 
+def test_pivots_are_different_vectors(spark):
+    made = np.random.default_rng(4).normal(size=(200, 8)).tolist()
+    pivots = vectors.choose_pivots(spark.createDataFrame([(v,) for v in made * 10], "embedding array<double>"))
+    assert len(pivots) == len(np.unique(pivots, axis=0)) == vectors.MIN_PIVOTS
+
+
 @pytest.mark.parametrize("block", [7, 1024])
 def test_vectors_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", block)
