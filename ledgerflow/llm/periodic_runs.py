@@ -184,8 +184,8 @@ def run_report(docs: DataFrame) -> DataFrame:
     columns are NULL. ``exponent_milli`` is a thousand times its length in periods, rounded down.
     """
     longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
-    line = lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string"))
-    lines = F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), "")
+    numbers = ("start", "length", "period")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[n].cast("string") for n in numbers)), F.lit("\n"))), "")
     found = collapse_runs(docs).select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("run"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
     length, period = F.col("run.length"), -F.col("run.period")
     return found.select(

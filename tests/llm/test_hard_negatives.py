@@ -12,9 +12,12 @@ from ledgerflow.llm import hard_negatives as hn
 SCHEMA = "vec_id long, label int, embedding array<double>, id string, block int, hash string"
 
 
+def score(a, b):
+    return sum(x * y for x, y in zip(a, b, strict=False))
+
+
 def brute_force(rows, positives, negatives, share):
     usable = [r for r in rows if r[0] is not None and r[1] is not None and r[2] is not None and all(x is not None and math.isfinite(x) for x in r[2])]
-    score = lambda a, b: sum(x * y for x, y in zip(a, b, strict=False))
     out = set()
     for anchor, label, vector in usable:
         if anchor % 10:

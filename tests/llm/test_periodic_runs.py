@@ -29,6 +29,10 @@ def brute_force(text, min_words=6, min_periods=4):
     return runs, " ".join(w for i, w in enumerate(words) if i not in repeated)
 
 
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def texts():
     chosen = random.Random(11)
     for letters in ("a", "ab", "abc", "abcdefgh"):
@@ -72,7 +76,6 @@ def test_report_names_the_longest_run(spark):
     text = "x " + "a b " * 4 + "y " + "c d e f " * 4 + "c z " + "g h " * 8 + "g"
     docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
     first, second = run_report(docs).orderBy("doc_id").collect()
-    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
     lines = "1,8,2\n10,17,4\n28,17,2\n"
     assert tuple(first) == (1, 3, 10, 17, 4, 4250, digest(lines), digest("x a b y c d e f z g h"))
     assert tuple(second) == (2, 0, None, None, None, None, digest(""), digest(""))
