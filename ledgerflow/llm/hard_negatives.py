@@ -30,7 +30,8 @@ MAX_BLOCK_ROWS = 65_536
 BLOCKS = 64
 QUERIES_AT_ONCE = 128
 
-FOUND = "anchor_id long, anchor_hash long, positive_id long, positive_score double, id long, score double"
+POSITIVE = "struct<score:double,id:long>"
+FOUND = f"anchor_id long, anchor_hash long, positive {POSITIVE}, id long, score double"
 
 
 def summaries(vectors: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,10 +46,11 @@ def summaries(vectors: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarra
     return means * width**0.5, deviations
 
 
-def possible_rows(queries: np.ndarray, levels: list, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, count: int) -> np.ndarray:
-    """Which ``allowed`` rows may be among each query's ``count`` best with a score from ``low`` to ``high``.
+def possible_rows(queries: np.ndarray, levels: list, allowed: np.ndarray, widest: tuple, narrowest: tuple, count: int) -> np.ndarray:
+    """Which ``allowed`` rows may be among each query's ``count`` best.
 
-    ``levels`` holds the rows' :func:`summaries` from few segments to many.
+    Scores outside the ``widest`` range never count, those inside the ``narrowest`` always
+    do. ``levels`` holds the rows' :func:`summaries` from few segments to many.
     """
     allowed = allowed.copy()
     left = np.flatnonzero(allowed.any(0))
@@ -59,40 +61,45 @@ def possible_rows(queries: np.ndarray, levels: list, allowed: np.ndarray, low: n
         middle = query_means @ means[left].T
         spread = query_deviations @ deviations[left].T
         least, most = middle - spread, middle + spread
-        ok = allowed[:, left] & (most >= low[:, None]) & (least <= high[:, None])
+        ok = allowed[:, left] & (most >= widest[0][:, None]) & (least <= widest[1][:, None])
         if len(left) > count:
             # So many rows score at least this much that anything surely below it is out.
-            sure = np.where(ok & (least >= low[:, None]) & (most <= high[:, None]), least, -np.inf)
+            sure = np.where(ok & (least >= narrowest[0][:, None]) & (most <= narrowest[1][:, None]), least, -np.inf)
             ok &= most >= np.partition(sure, len(left) - count, axis=1)[:, len(left) - count, None]
         allowed[:, left] = ok
         left = left[ok.any(0)]
     return allowed
 
 
-def best_rows(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, levels: list, allowed: np.ndarray, positive: np.ndarray | None, share: tuple[float, float], count: int):
-    """Query number, row number and score of each query's ``count`` best rows; ties go to the smaller id.
+def best_rows(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, levels: list, allowed: np.ndarray, positives: np.ndarray | None, share: tuple[float, float], count: int):
+    """Query, positive, row and score of the ``count`` best rows; ties go to the smaller id.
 
-    With ``positive`` scores, only rows that score between the two percentages of ``share`` of them count.
+    With ``positives``, the scores of each query's positives (NaN: none), every positive has
+    its own best rows, whose scores lie between the two percentages of ``share`` of its score.
     """
     unlimited = np.full(len(queries), np.inf)
-    low, high = (-unlimited, unlimited) if positive is None else (share[0] / 100 * positive, share[1] / 100 * positive)
-    slack = 1e-9 * np.abs(positive) if positive is not None else 0
-    left = possible_rows(queries, levels, allowed, low - slack, high + slack, count)
+    widest = narrowest = -unlimited, unlimited
+    if positives is not None:
+        low, high, slack = share[0] / 100 * positives, share[1] / 100 * positives, 1e-9 * np.abs(positives)
+        widest = np.nanmin(low - slack, 1), np.nanmax(high + slack, 1)
+        narrowest = np.nanmax(low + slack, 1), np.nanmin(high - slack, 1)
+    left = possible_rows(queries, levels, allowed, widest, narrowest, count)
     some = np.flatnonzero(left.any(0))
-    scores = queries @ rows[some].T
-    ok = left[:, some]
-    if positive is not None:
-        ok &= (share[0] * positive[:, None] <= 100 * scores) & (100 * scores <= share[1] * positive[:, None])
-    if len(some) > count:
-        ranked = np.where(ok, scores, -np.inf)
-        ok &= scores >= np.partition(ranked, len(some) - count, axis=1)[:, len(some) - count, None]
-    query, row = np.nonzero(ok)
-    score, row = scores[query, row], some[row]
-    order = np.lexsort((ids[row], -score, query))
-    query, row, score = query[order], row[order], score[order]
-    first = np.searchsorted(query, np.arange(len(queries)))
-    kept = np.arange(len(query)) - first[query] < count
-    return query[kept], row[kept], score[kept]
+    scores = np.where(left[:, some], queries @ rows[some].T, -np.inf)
+    found = []
+    for slot in range(1 if positives is None else positives.shape[1]):
+        ranked = scores
+        if positives is not None:
+            positive = positives[:, slot, None]
+            ranked = np.where((share[0] * positive <= 100 * scores) & (100 * scores <= share[1] * positive), scores, -np.inf)
+        least = np.partition(ranked, len(some) - count, axis=1)[:, len(some) - count, None] if len(some) > count else -np.inf
+        query, column = np.nonzero((ranked >= least) & (ranked > -np.inf))
+        score, row = ranked[query, column], some[column]
+        order = np.lexsort((ids[row], -score, query))
+        first = np.searchsorted(query, np.arange(len(queries)))
+        order = order[np.arange(len(query)) - first[query] < count]
+        found.append((query[order], np.full(len(order), slot), row[order], score[order]))
+    return [np.concatenate(parts) for parts in zip(*found, strict=True)]
 
 
 def _best_of_blocks(negatives: bool, share: tuple[float, float], count: int):
@@ -129,22 +136,30 @@ def _best_of_blocks(negatives: bool, share: tuple[float, float], count: int):
 def _answers(queries: pa.RecordBatch, vectors, ids, labels, levels, negatives: bool, share, count: int) -> pa.RecordBatch:
     wanted = matrix(queries["vector"], vectors.shape[1])
     same = queries["label"].to_numpy()[:, None] == labels[None, :]
-    positive = queries["positive_score"].to_numpy(zero_copy_only=False) if negatives else None
-    allowed = ~same if negatives else same & (queries["id"].to_numpy()[:, None] != ids[None, :])
-    query, row, score = best_rows(wanted, vectors, ids, levels, allowed, positive, share, count)
-    of_query = [queries[name].take(pa.array(query)) for name in ("id", "hash", "positive_id", "positive_score")]
-    return pa.RecordBatch.from_arrays([*of_query, pa.array(ids[row]), pa.array(score)], ["anchor_id", "anchor_hash", "positive_id", "positive_score", "id", "score"])
+    if not negatives:
+        others = queries["id"].to_numpy()[:, None] != ids[None, :]
+        query, _, row, score = best_rows(wanted, vectors, ids, levels, same & others, None, share, count)
+        positive = pa.nulls(len(query), pa.struct([("score", pa.float64()), ("id", pa.int64())]))
+    else:
+        lists = queries["positives"]
+        first = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        owner = np.repeat(np.arange(len(queries)), np.diff(first))
+        scores = np.full((len(queries), np.diff(first).max()), np.nan)
+        scores[owner, np.arange(len(owner)) - first[owner]] = lists.flatten().field("score").to_numpy()
+        query, slot, row, score = best_rows(wanted, vectors, ids, levels, ~same, scores, share, count)
+        positive = lists.flatten().take(pa.array(first[query] + slot))
+    return pa.RecordBatch.from_arrays([queries["id"].take(pa.array(query)), queries["hash"].take(pa.array(query)), positive, pa.array(ids[row]), pa.array(score)], ["anchor_id", "anchor_hash", "positive", "id", "score"])
 
 
 def _search(rows: DataFrame, queries: DataFrame, blocks: int, negatives: bool, share: tuple[float, float], count: int) -> DataFrame:
     """The best rows for every query among all rows, with their ``rank`` from 1."""
-    columns = ["block", "is_query", "id", "hash", "label", "width", "vector", "positive_id", "positive_score"]
-    none = {"hash": F.lit(None).cast("long"), "positive_id": F.lit(None).cast("long"), "positive_score": F.lit(None).cast("double")}
+    columns = ["block", "is_query", "id", "hash", "label", "width", "vector", "positives"]
+    none = {"hash": F.lit(None).cast("long"), "positives": F.lit(None).cast(f"array<{POSITIVE}>")}
     dealt = rows.withColumns({"block": F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int"), "is_query": F.lit(False), **none})
     asked = queries.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "is_query": F.lit(True)})
     both = dealt.select(columns).union(asked.select(columns)).repartition(blocks, "block").sortWithinPartitions("block", "is_query")
     found = both.mapInArrow(_best_of_blocks(negatives, share, count), FOUND)
-    order = Window.partitionBy("anchor_id", "anchor_hash", "positive_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("anchor_id", "anchor_hash", "positive").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
@@ -181,8 +196,7 @@ def hard_negatives(
         .select(F.col("vec_id").cast("long").alias("id"), F.xxhash64("label", numbers).alias("hash"), F.xxhash64("label").alias("label"), F.lit(width).alias("width"), numbers.alias("vector"))
         .dropDuplicates(["id", "hash"])
     )
-    unasked = anchors.withColumns({"positive_id": F.lit(None).cast("long"), "positive_score": F.lit(None).cast("double")})
-    best = _search(rows, unasked, blocks, False, share, positives)
-    pairs = best.select(F.col("anchor_id").alias("id"), F.col("anchor_hash").alias("hash"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))
-    found = _search(rows, anchors.join(pairs, ["id", "hash"]), blocks, True, share, negatives)
-    return found.select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
+    best = _search(rows, anchors.withColumn("positives", F.lit(None).cast(f"array<{POSITIVE}>")), blocks, False, share, positives)
+    lists = best.groupBy(F.col("anchor_id").alias("id"), F.col("anchor_hash").alias("hash")).agg(F.collect_list(F.struct("score", "id")).alias("positives"))
+    found = _search(rows, anchors.join(lists, ["id", "hash"]), blocks, True, share, negatives)
+    return found.select("anchor_id", F.col("positive.id").alias("positive_id"), "rank", F.col("id").alias("negative_id"), F.col("positive.score").alias("positive_score"), F.col("score").alias("negative_score"))

@@ -73,5 +73,6 @@ def test_bounds_hold_and_rule_rows_out():
         assert (np.abs(rows[:50] @ rows.T - middle) <= spread).all()
     levels = [hn.summaries(rows, s) for s in hn.SEGMENTS]
     everything = np.ones((50, len(rows)), bool)
-    left = hn.possible_rows(rows[:50], levels, everything, np.full(50, -np.inf), np.full(50, np.inf), 5)
+    unlimited = np.full(50, -np.inf), np.full(50, np.inf)
+    left = hn.possible_rows(rows[:50], levels, everything, unlimited, unlimited, 5)
     assert left.mean() < 0.05
