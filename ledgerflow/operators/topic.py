@@ -8,12 +8,14 @@ holding a large share of the messages does not pile up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import constants as C
 from ledgerflow.functions import parse_event_time, round_exact, total_amount, utc_day
-from ledgerflow.sources.messages import classify_messages, decode_messages
+from ledgerflow.sources.messages import classify_messages, decode_messages, field_types
 from ledgerflow.schemas import TRANSACTION_FIELDS
 
 MESSAGE_ID = ("topic", "partition", "offset")
@@ -68,6 +70,17 @@ def unparsed_messages(messages: DataFrame) -> DataFrame:
     return shaped.where(F.col("reason") != F.lit("object"))
 
 
+def schema_drift(messages: DataFrame, fields: Sequence[str] = TRANSACTION_FIELDS) -> DataFrame:
+    """Every field name and JSON type that messages carry: how often, since when, and whether it is one of ``fields``.
+
+    Only messages that are one JSON object count. Fields inside nested values are not listed.
+    """
+    objects = classify_messages(messages, keep=("value", "timestamp")).where(F.col("reason") == F.lit("object"))
+    carried = objects.select("timestamp", F.inline(field_types(F.col("value").cast("string"))))
+    counted = carried.groupBy(F.col("name").alias("field"), "type").agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"))
+    return counted.withColumn("in_schema", F.col("field").isin(*fields))
+
+
 def check_message_keys(messages: DataFrame) -> DataFrame:
     """Object messages whose key is NULL or differs from the decimal customer id inside."""
     shaped = classify_messages(messages, keep=(*MESSAGE_ID, "key", "value"))

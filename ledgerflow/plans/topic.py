@@ -52,6 +52,11 @@ def unparsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.unparsed_messages(tx_messages(spark, data_dir))
 
 
+def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types that messages really carry, against the fixed schema."""
+    return topic.schema_drift(tx_messages(spark, data_dir))
+
+
 def check_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Object messages whose key is missing or differs from the customer id inside."""
     return topic.check_message_keys(tx_messages(spark, data_dir))

@@ -23,8 +23,9 @@ from ledgerflow.schemas import TRANSACTION, TRANSACTION_FIELDS
 _END = "_end_of_value"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
-# An amount given as JSON text (for example "NaN" in quotes) is mistyped.
-_AMOUNT_AS_TEXT = r'"montant"\s*:\s*"'
+# The reader also takes an amount given as text, such as "NaN" in quotes, for a special
+# number. Read as text, only a bare token keeps quotes around it.
+_AMOUNT_TEXT = T.StructType([T.StructField("montant", T.StringType())])
 
 
 def single_object(text: Column, fields: T.StructType) -> Column:
@@ -35,6 +36,39 @@ def single_object(text: Column, fields: T.StructType) -> Column:
     return F.element_at(whole, 1)
 
 
+def mark_strings(text: Column) -> Column:
+    """JSON text with an ``s`` in front of every string in it, names included.
+
+    Spark's reader gives values of any type as text; the mark tells strings from the rest.
+    """
+    return F.regexp_replace(text, r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"s$1"')
+
+
+def field_types(text: Column) -> Column:
+    """Name and JSON type of every field of a JSON object, as an array of ``name, type``.
+
+    Names are exact text. NaN and infinities are numbers; of a repeated name the last value counts.
+    """
+    entries = F.map_entries(F.from_json(mark_strings(text), T.MapType(T.StringType(), T.StringType()), _STRICT_JSON))
+
+    def last_of_each(fields: Column) -> Column:
+        names = F.transform(fields, lambda f: f["key"])
+        last = F.filter(fields, lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"]))
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(last)
+
+    def described(field: Column) -> Column:
+        value = field["value"]
+        kind = F.when(value.isNull(), "null").otherwise(
+            F.element_at(
+                F.create_map(*map(F.lit, ("s", "string", "{", "object", "[", "array", "t", "boolean", "f", "boolean"))), F.left(value, F.lit(1))
+            )
+        )
+        return F.struct(F.substring(field["key"], 2, 2**31 - 1).alias("name"), F.coalesce(kind, F.lit("number")).alias("type"))
+
+    # The inner array binds the parsed fields, so that they are parsed once.
+    return F.flatten(F.transform(F.array(entries), lambda fields: F.transform(last_of_each(fields), described)))
+
+
 def message_shape(value: Column | str) -> Column:
     """Classify a message value: 'null', 'not_utf8', 'not_object' or 'object'."""
     v = F.col(value) if isinstance(value, str) else value
@@ -57,8 +91,8 @@ def classify_messages(df: DataFrame, value: str = "value", keep: Sequence[str] =
     return df.select(*keep, F.inline(F.array(shaped)))
 
 
-def decode_value(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Replace a message value column by the six typed transaction fields.
+def decode_value(df: DataFrame, value: str = "value", keep: Sequence[str] = (), fields: T.StructType = TRANSACTION) -> DataFrame:
+    """Replace a message value column by its typed ``fields``, the six transaction fields by default.
 
     ``keep`` names input columns to carry along in front of the fields.
     Works on batch and streaming DataFrames alike.
@@ -68,26 +102,21 @@ def decode_value(df: DataFrame, value: str = "value", keep: Sequence[str] = ())
     every pushed-down predicate and parse each value several times.
     """
     v = F.col(value)
-    parsed = F.when(F.is_valid_utf8(v), single_object(v.cast("string"), TRANSACTION))
+    parsed = F.when(F.is_valid_utf8(v), single_object(v.cast("string"), fields))
     staged = df.select(*keep, v.alias("_value"), F.inline(F.array(parsed)))
     montant = F.col("montant")
     special = F.isnan(montant) | (F.abs(montant) == F.lit(float("inf")))
-    quoted = F.col("_value").cast("string").rlike(_AMOUNT_AS_TEXT)
-    fields = [
-        F.when(special & quoted, F.lit(None).cast("double")).otherwise(montant).alias(name)
-        if name == "montant"
-        else F.col(name)
-        for name in TRANSACTION_FIELDS
-    ]
-    return staged.select(*keep, *fields)
+    bare = F.from_json(F.col("_value").cast("string"), _AMOUNT_TEXT, _STRICT_JSON)["montant"].startswith('"')
+    amount = F.when(~special | montant.isNull() | bare, montant).alias("montant")
+    return staged.select(*keep, *(amount if name == "montant" else F.col(name) for name in fields.fieldNames()))
 
 
-def decode_messages(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset"), fields: T.StructType = TRANSACTION) -> DataFrame:
     """Typed transaction rows of topic records, one per message.
 
     The broker key, timestamp and type are dropped unless listed in ``keep``.
     """
-    return decode_value(messages, "value", keep)
+    return decode_value(messages, "value", keep, fields)
 
 
 def encode_messages(rows: DataFrame, key: str = "user_id", keep: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,9 @@
-"""What exists under a path, in any store that Spark can reach."""
+"""What exists under a path, and small text files, in any store that Spark can reach."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +23,41 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+
+
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Size of all files under ``paths``."""
+    total = 0
+    for path in paths:
+        fs, hadoop_path = _hadoop(spark, path)
+        total += fs.getContentSummary(hadoop_path).getLength()
+    return total
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file; None when it does not exist."""
+    fs, hadoop_path = _hadoop(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    stream = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file and put it in the place of ``path`` in one step."""
+    fs, hadoop_path = _hadoop(spark, path)
+    jvm = spark.sparkContext._jvm
+    prepared = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(prepared, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hadoop_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(prepared, hadoop_path, options)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import INGESTED
 from ledgerflow.session import new_run_dir
+from ledgerflow.streaming.clean import read_clean_table, run_clean_table
 from ledgerflow.streaming.ingest import run_ingest_once
 from ledgerflow.streaming.latency import latency_profile
 from ledgerflow.streaming.running import current_revenue, late_window_totals, running_totals, start_running_revenue
@@ -42,6 +43,14 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/table").select(*INGESTED.fieldNames())
 
 
+def build_clean_stream_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole topic into the clean table and its quarantine, and return the clean table."""
+    run_dir = new_run_dir(spark, "clean")
+    source, options = topic_files(data_dir)
+    run_clean_table(spark, source, f"{run_dir}/clean", f"{run_dir}/quarantine", source_format="parquet", source_options=options)
+    return read_clean_table(spark, f"{run_dir}/clean")
+
+
 def _whole_topic_totals(spark: SparkSession, data_dir: str, totals_of: Callable[[DataFrame], DataFrame]) -> str:
     """Run a totals stream over the whole topic and return the folder of its totals."""
     run_dir = new_run_dir(spark, "running-totals")
