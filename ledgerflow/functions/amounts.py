@@ -4,7 +4,7 @@ An amount is *missing* when it is NULL or NaN, as in pandas. Spark orders NaN
 above every number (``NaN > 300`` is true), so every comparison on an amount
 goes through :func:`present_amount`, which turns NaN into NULL first.
 
-Sums lose nothing: an amount that a six-decimal number below a trillion states
+Sums lose nothing: an amount that a twelve-decimal number below 10^18 states
 exactly is summed as a decimal, so the result does not depend on how rows are
 split across tasks; any other amount (larger, finer or infinite) goes into a
 second sum of doubles, and the total is both together.
@@ -18,10 +18,9 @@ from pyspark.sql import types as T
 
 from ledgerflow.constants import TAX_FACTOR
 
-# Decimal type of one amount inside an exact sum: long-backed (precision 18),
-# six decimals, amounts up to a trillion.
-AMOUNT_DECIMAL = T.DecimalType(18, 6)
-SUM_DECIMAL = T.DecimalType(28, 6)
+# One amount inside an exact sum, and the sum of at least a hundred million of the largest.
+AMOUNT_DECIMAL = T.DecimalType(30, 12)
+SUM_DECIMAL = T.DecimalType(38, 12)
 
 
 def _as_col(col: Column | str) -> Column:

@@ -8,7 +8,7 @@ holding a large share of the rows costs no more than any other.
 Conventions, shared by every figure:
 
 * an amount is missing when NULL or NaN; sums and means skip it;
-* sums lose no amount, and are exact for amounts of up to six decimals below a trillion;
+* sums lose no amount, and are exact for amounts of up to twelve decimals below 10^18;
 * R1/R2 round like Python's ``round`` (see :mod:`ledgerflow.functions.rounding`);
 * rates divide first, in double arithmetic, then multiply by 100.
 """
@@ -149,7 +149,17 @@ def load_summary(rows: DataFrame, by: Sequence[str] = BY_DAY, method: str = "met
 
     One scan of the rows: measures per (day, method), rolled up per day.
     """
-    grain = method_grain(rows, by, method)
+    return summary_of_grain(method_grain(rows, by, method), by, method)
+
+
+def merge_grain(grain: DataFrame, by: Sequence[str] = (), method: str = "methode_paiement") -> DataFrame:
+    """Measures of :func:`method_grain`, added up to fewer groups."""
+    sums = ("_rows", "_amounts", "_amount_sum", "_other_sum", "_successes")
+    return grain.groupBy(*by, method).agg(*(F.sum(c).alias(c) for c in sums), F.min("_first_time").alias("_first_time"))
+
+
+def summary_of_grain(grain: DataFrame, by: Sequence[str] = BY_DAY, method: str = "methode_paiement") -> DataFrame:
+    """The load summary from the measures of :func:`method_grain`."""
     rolled = grain.groupBy(*by).agg(
         F.sum("_rows").alias("_rows"),
         F.sum("_amounts").alias("_amounts"),

@@ -36,27 +36,18 @@ def offset_coverage(messages: DataFrame) -> DataFrame:
 def top_keys(messages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` message keys with most messages: ``rank, key_text, messages, share_pct``.
 
-    One ``rollup`` gives per-key counts and the grand total together; only
-    the total and the top ``k`` keys leave the aggregate, so the ranking
-    window sees at most ``k + 1`` rows. Messages without a key count in the
-    total but are not ranked.
+    The total is summed from the counts per key, and only the top ``k`` keys reach
+    the ranking window. Messages without a key count in the total but are not ranked.
     """
-    counted = (
-        messages.select(F.col("key").cast("string").alias("key_text"))
-        .rollup("key_text")
-        .agg(F.count(F.lit(1)).alias("messages"), F.grouping_id().alias("_total"))
-    )
-    ranked = counted.where((F.col("_total") == 1) | F.col("key_text").isNotNull())
-    head = ranked.orderBy(F.col("_total").desc(), F.col("messages").desc(), F.col("key_text").asc()).limit(k + 1)
-    whole = Window.partitionBy(F.lit(0))
-    order = Window.partitionBy(F.lit(0)).orderBy(F.col("messages").desc(), F.col("key_text").asc())
-    with_total = head.withColumn("_all", F.max(F.when(F.col("_total") == 1, F.col("messages"))).over(whole))
-    keys = with_total.where(F.col("_total") == 0)
-    return keys.select(
+    counted = messages.groupBy(F.col("key").cast("string").alias("key_text")).agg(F.count(F.lit(1)).alias("messages"))
+    head = counted.where(F.col("key_text").isNotNull()).orderBy(F.desc("messages"), "key_text").limit(k)
+    total = counted.agg(F.sum("messages")).scalar()
+    order = Window.partitionBy(F.lit(0)).orderBy(F.desc("messages"), "key_text")
+    return head.select(
         F.row_number().over(order).cast("int").alias("rank"),
         "key_text",
         "messages",
-        round_exact(F.col("messages") / F.col("_all") * F.lit(100.0), 2).alias("share_pct"),
+        round_exact(F.col("messages") / total * F.lit(100.0), 2).alias("share_pct"),
     )
 
 

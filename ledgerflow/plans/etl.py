@@ -12,25 +12,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import constants as C
 from ledgerflow.operators.enrich import transform_batch
-from ledgerflow.operators.metrics import load_summary, quality_report
-from ledgerflow.operators.quality import enforce_gate, failure_names, gate_error, gate_measures, gate_passed
+from ledgerflow.operators.metrics import merge_grain, method_grain, quality_report, summary_of_grain
+from ledgerflow.operators.quality import enforce_gate, failure_names, gate_error, gate_of_counts, gate_passed
 from ledgerflow.schemas import BATCH
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources import files as sinks
-from ledgerflow.sources.landing import (
-    invalid_landing_files,
-    landing_inventory,
-    landing_records,
-    parse_landing_files,
-    records_of,
-    unreadable_of,
-)
+from ledgerflow.sources.landing import invalid_landing_files, landing_inventory, landing_records
 from ledgerflow.sources.tables import batch_calendar, calendar_days, etl_raw_files, quality_batches
 
 # Processing time used by the ready-made jobs, so their output is repeatable.
@@ -55,9 +47,9 @@ def run_etl(
 
     Writes ``{out_dir}/clean`` (CSV, header, partitioned by ``ds``),
     ``{out_dir}/quarantine`` (the unreadable files) and
-    ``{out_dir}/summary`` (with each failing day's gate error). Each file is parsed once; the parsed files are
-    kept (memory, then disk) for the three writes of this run only, and a
-    lost cached block is recomputed from its lineage. With ``dates``, only those days are processed.
+    ``{out_dir}/summary`` (with each failing day's gate error). Nothing is kept in memory between the
+    writes: gate and summary come from one aggregate over the clean rows as they were
+    written. With ``dates``, only those days are processed.
     Each processed day's folders are replaced, also where the day has no rows any more;
     other days' folders stay, and are neither returned nor raised for. The summary columns are NULL for
     days that fail the gate. With ``raise_on_failure``, one
@@ -69,30 +61,24 @@ def run_etl(
         landing = landing.where(F.col("ds").isin(wanted))
         days = days.where(F.col("ds").isin(wanted))
 
-    parsed = parse_landing_files(landing).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = transform_batch(records_of(parsed).select(*BATCH.fieldNames()), now)
-        sinks.replace_days(sinks.write_csv, clean, f"{out_dir}/clean", days)
-        sinks.replace_days(sinks.write_parquet, unreadable_of(parsed), f"{out_dir}/quarantine", days)
-        gate = gate_measures(clean, days, minimum)
-        summary = load_summary(clean)
-        passed = gate_passed()
-        result = gate.join(summary, on="ds", how="left").select(
-            "ds",
-            passed.alias("gate_passed"),
-            failure_names().alias("failures"),
-            *[
-                F.when(passed, F.col(c)).alias(c)
-                for c in ("total_revenue", "avg_montant", "success_rate_pct", "top_payment_method")
-            ],
-            F.when(passed, F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long")).alias(
-                "total_transactions"
-            ),
-            gate_error(minimum).alias("error"),
-        )
-        sinks.write_parquet(result, f"{out_dir}/summary")
-    finally:
-        parsed.unpersist()
+    clean = transform_batch(landing_records(landing).select(*BATCH.fieldNames()), now)
+    sinks.replace_days(sinks.write_csv, clean, f"{out_dir}/clean", days)
+    sinks.replace_days(sinks.write_parquet, invalid_landing_files(landing), f"{out_dir}/quarantine", days)
+    written = sinks.read_csv(spark, f"{out_dir}/clean").join(days, on="ds", how="left_semi")
+    measures = method_grain(written, by=("ds", "statut"))
+    counted = measures.select("ds", "statut", F.col("_rows").alias("rows"), (F.col("_rows") - F.col("_amounts")).alias("null_amounts"))
+    gate = gate_of_counts(counted, days, minimum)
+    summary = summary_of_grain(merge_grain(measures, by=("ds",)))
+    passed = gate_passed()
+    result = gate.join(summary, on="ds", how="left").select(
+        "ds",
+        passed.alias("gate_passed"),
+        failure_names().alias("failures"),
+        *[F.when(passed, F.col(c)).alias(c) for c in ("total_revenue", "avg_montant", "success_rate_pct", "top_payment_method")],
+        F.when(passed, F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long")).alias("total_transactions"),
+        gate_error(minimum).alias("error"),
+    )
+    sinks.write_parquet(result, f"{out_dir}/summary")
     summary_table = spark.read.parquet(f"{out_dir}/summary").join(days, on="ds", how="left_semi")
     ordered = summary_table.select(
         "ds",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.constants import TOPIC
-from ledgerflow.schemas import MESSAGE
+from ledgerflow.schemas import MESSAGE, TRANSACTION_FIELDS
 from ledgerflow.sources.messages import encode_messages
 
 
@@ -45,11 +45,11 @@ def read_message_stream(
     return reader.schema(MESSAGE).options(**options).load(source)
 
 
-def topic_partition(num_partitions: int):
-    """Topic partition of a message: a hash of its key, or of its value when unkeyed."""
-    keyed = F.pmod(F.xxhash64(F.col("key")), F.lit(num_partitions))
-    unkeyed = F.pmod(F.xxhash64(F.col("value")), F.lit(num_partitions))
-    return F.when(F.col("key").isNotNull(), keyed).otherwise(unkeyed).cast("int")
+def topic_partition(num_partitions: int, key: str = "user_id"):
+    """Topic partition of a transaction: a hash of its message key, or of its fields when unkeyed."""
+    keyed = F.xxhash64(F.col(key).cast("string").cast("binary"))
+    hashed = F.when(F.col(key).isNotNull(), keyed).otherwise(F.xxhash64(*TRANSACTION_FIELDS))
+    return F.pmod(hashed, F.lit(num_partitions)).cast("int")
 
 
 def write_messages(
@@ -73,11 +73,12 @@ def write_messages(
     one sub-folder per topic partition, and ``offset`` rises, with gaps, in the
     order of the messages.
     """
-    encoded = encode_messages(rows, keep=("event_timestamp",))
+    # Rows are put in order first and encoded last, so each is encoded once.
     if format == "kafka":
-        ordered = encoded.repartition(F.coalesce("key", "value")).sortWithinPartitions("key", "event_timestamp")
+        spread = F.coalesce(F.col("user_id").cast("long"), F.xxhash64(*TRANSACTION_FIELDS))
+        ordered = rows.repartition(spread).sortWithinPartitions("user_id", "event_timestamp")
         (
-            ordered.select("key", "value")
+            encode_messages(ordered)
             .write.format("kafka")
             .option("topic", topic)
             .options(**options)
@@ -85,12 +86,12 @@ def write_messages(
         )
         return
     ordered = (
-        encoded.withColumn("partition", topic_partition(num_partitions))
-        .repartitionByRange("partition", "key", "event_timestamp")
-        .sortWithinPartitions("partition", "key", "event_timestamp")
+        rows.withColumn("partition", topic_partition(num_partitions))
+        .repartitionByRange("partition", "user_id", "event_timestamp")
+        .sortWithinPartitions("partition", "user_id", "event_timestamp")
     )
     (
-        ordered.select(F.lit(topic).alias("topic"), "partition", F.monotonically_increasing_id().alias("offset"), "key", "value")
+        encode_messages(ordered, keep=("partition",)).select(F.lit(topic).alias("topic"), "partition", F.monotonically_increasing_id().alias("offset"), "key", "value")
         .write.mode("overwrite")
         .options(**options)
         .partitionBy("partition")

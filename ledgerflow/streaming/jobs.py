@@ -19,6 +19,7 @@ from ledgerflow.session import new_run_dir
 from ledgerflow.streaming.clean import read_clean_table, run_clean_table
 from ledgerflow.streaming.ingest import run_ingest_once
 from ledgerflow.streaming.latency import latency_profile
+from ledgerflow.streaming.sessions import read_sessions, run_sessions
 from ledgerflow.streaming.running import current_revenue, late_window_totals, running_totals, start_running_revenue
 
 
@@ -51,6 +52,14 @@ def build_clean_stream_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_table(spark, f"{run_dir}/clean")
 
 
+def customer_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole topic into payment sessions and return them."""
+    table = new_run_dir(spark, "sessions")
+    source, options = topic_files(data_dir)
+    run_sessions(spark, source, table, source_format="parquet", source_options=options)
+    return read_sessions(spark, table)
+
+
 def _whole_topic_totals(spark: SparkSession, data_dir: str, totals_of: Callable[[DataFrame], DataFrame]) -> str:
     """Run a totals stream over the whole topic and return the folder of its totals."""
     run_dir = new_run_dir(spark, "running-totals")

@@ -21,13 +21,18 @@ def _physical(df):
 def test_messages_are_parsed_once_under_filters(spark):
     decoded = enrich.with_event_day(decode_messages(tx_messages(spark, data_dir("sf0.001")), keep=()))
     summary = metrics.load_summary(decoded.where(F.col("statut").isNotNull()))
-    assert _optimized(summary).count("from_json(") == 1
+    plan = _optimized(summary)
+    assert plan.count("from_json(ArrayType(") == 1
+    # The amount is looked at again where it is a special number, inside the same expression.
+    assert plan.count("from_json(") == 2
 
 
 def test_landing_files_are_parsed_once(spark):
     rows = landing_records(etl_raw_files(spark, data_dir("sf0.001"))).where(F.col("montant") > 0)
-    # One typed parse plus the element-wise fallback inside the same expression.
-    assert _optimized(rows).count("from_json(") == 3
+    plan = _optimized(rows)
+    assert plan.count("from_json(ArrayType(ArrayType(StructType(") == 1
+    # One typed parse plus the element-wise fallback (text, marked text, objects) inside the same expression.
+    assert plan.count("from_json(") == 4
 
 
 def test_readers_do_not_shuffle(spark):
