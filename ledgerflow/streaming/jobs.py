@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import INGESTED
 from ledgerflow.session import new_run_dir
+from ledgerflow.streaming.bursts import read_bursts, run_bursts
 from ledgerflow.streaming.clean import read_clean_table, run_clean_table
 from ledgerflow.streaming.ingest import run_ingest_once
 from ledgerflow.streaming.latency import latency_profile
@@ -60,6 +61,14 @@ def customer_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sessions(spark, table)
 
 
+def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole topic and return the alerts for customers who fail three times in ten minutes."""
+    table = new_run_dir(spark, "bursts")
+    source, options = topic_files(data_dir)
+    run_bursts(spark, source, table, source_format="parquet", source_options=options)
+    return read_bursts(spark, table)
+
+
 def _whole_topic_totals(spark: SparkSession, data_dir: str, totals_of: Callable[[DataFrame], DataFrame]) -> str:
     """Run a totals stream over the whole topic and return the folder of its totals."""
     run_dir = new_run_dir(spark, "running-totals")
