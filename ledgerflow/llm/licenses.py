@@ -30,39 +30,49 @@ EQUIVALENT_SPELLINGS = {
 }
 # A longer line holds more than a copyright statement and is kept.
 COPYRIGHT_LINE = r"^(copyright|c) (\S+ ){0,20}(19|20)[0-9][0-9]( \S+){0,20}$|^copyright c( \S+){1,20}$|^all rights reserved$"
-# A copyright statement with the licence's first words after it on the same line.
+# A copyright statement and the words of a licence that may follow it, whatever the line breaks.
 COPYRIGHT_BEFORE_TERMS = (
-    r"\bcopyright (c|(19|20)[0-9][0-9]) (\S+ ){0,20}?"
-    r"(?=permission is hereby granted|permission to use copy|redistribution and use in source|this software is provided as is without any express)"
+    r"\bcopyright (c|yyyy|(19|20)[0-9][0-9]) (\S+ ){0,40}?"
+    r"(?=permission is hereby granted|permission to use copy|redistribution and use in source|this software is provided as is without any express|licensed under the apache license)"
 )
 
 
-def canonical_lines(text: Column) -> Column:
-    """Lower-case words of each line, without copyright lines and empty lines."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+def _usual_words(words: Column) -> Column:
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))
-    words = F.regexp_replace(words, COPYRIGHT_BEFORE_TERMS, "")
+    return F.regexp_replace(words, COPYRIGHT_BEFORE_TERMS, "")
+
+
+def running_text(text: Column) -> Column:
+    """Lower-case words of an entire text as one line, without copyright statements before a licence's terms."""
+    return F.trim(_usual_words(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")))
+
+
+def canonical_lines(text: Column) -> Column:
+    """Lower-case words of each line, without copyright lines and empty lines."""
+    words = _usual_words(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "))
     lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
 
 def whole_text(lines: Column) -> Column:
-    """Canonical form of an entire text, whatever its line breaks were."""
+    """Canonical lines as one text, for texts with copyright lines anywhere."""
     return F.array_join(lines, " ")
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
     """``license_id``, ``digest`` and canonical length of each known text."""
     known = spark.createDataFrame(texts, "license_id string, text string")
-    text = whole_text(canonical_lines(F.col("text")))
+    forms = F.array(whole_text(canonical_lines(F.col("text"))), running_text(F.col("text")))
+    known, text = known.select("license_id", F.explode(forms).alias("text")), F.col("text")
     return known.select("license_id", F.sha2(text, 256).alias("digest"), F.length(text).alias("length")).dropDuplicates(["digest"])
 
 
 def scan_licenses(docs: DataFrame, texts: list[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
     """Licences of each text: ``doc_id, text_digest, license_id, notice_ids, copies``.
 
-    ``license_id`` names the known text that the entire text equals in canonical form;
+    ``license_id`` names the known text that the entire text equals in canonical form,
+    read as one running text or without the lines that hold only a copyright statement;
     ``notice_ids`` lists, in order, the licences whose text or notice stands as a line
     of its own. One row for each different pair of id and canonical text, with the
     number of input rows in ``copies``. A NULL text has a NULL digest; it and a text
@@ -70,20 +80,21 @@ def scan_licenses(docs: DataFrame, texts: list[tuple[str, str]] = LICENSE_TEXTS)
     """
     known = known_digests(docs.sparkSession, texts)
     lengths = [r.length for r in known.select("length").distinct().collect()]
-    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"), F.sha2(running_text(F.col("text")), 256).alias("running_digest"))
     # A line of another length than any known text can't equal one.
     fitting = F.filter("lines", lambda line: F.length(line).isin(lengths))
     digests = lines.select(
         "doc_id",
+        "running_digest",
         F.sha2(whole_text(F.col("lines")), 256).alias("text_digest"),
         F.array_distinct(F.transform(fitting, lambda line: F.sha2(line, 256))).alias("line_digests"),
     )
-    units = digests.select("doc_id", "text_digest", F.posexplode(F.concat(F.array("text_digest"), F.coalesce("line_digests", F.array()))).alias("unit", "digest"))
+    units = digests.select("doc_id", "text_digest", F.posexplode(F.concat(F.array("text_digest", "running_digest"), F.coalesce("line_digests", F.array()))).alias("unit", "digest"))
     # The known table is a constant of this package or an argument, never corpus data.
     found = units.join(F.broadcast(known.select("license_id", "digest")), "digest", "left").where("unit = 0 OR license_id IS NOT NULL")
     return found.groupBy("doc_id", "text_digest").agg(
-        F.max(F.when(F.col("unit") == 0, F.col("license_id"))).alias("license_id"),
-        F.sort_array(F.collect_set(F.when(F.col("unit") > 0, F.col("license_id")))).alias("notice_ids"),
+        F.max(F.when(F.col("unit") < 2, F.col("license_id"))).alias("license_id"),
+        F.sort_array(F.collect_set(F.when(F.col("unit") > 1, F.col("license_id")))).alias("notice_ids"),
         F.count_if(F.col("unit") == 0).alias("copies"),
     )
 

@@ -35,6 +35,15 @@ def matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each row times the power of two that brings its largest component near one.
+
+    Cosines stay exactly the same, and lengths of very small or large vectors stay in range.
+    """
+    _, exponent = np.frexp(np.abs(vectors).max(1, keepdims=True, initial=0))
+    return np.ldexp(vectors, -exponent)
+
+
 def choose_pivots(usable: DataFrame) -> np.ndarray:
     """About the square root of the number of vectors, at most ``MAX_PIVOTS``, chosen by hash, all different; unit length."""
     count, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
@@ -45,6 +54,7 @@ def choose_pivots(usable: DataFrame) -> np.ndarray:
     pivots = np.zeros((len(some), width))
     for i, row in enumerate(some):
         pivots[i, : len(row.embedding)] = row.embedding
+    pivots = scaled(pivots)
     return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
 
@@ -79,7 +89,7 @@ def linked_vectors(usable: DataFrame, pivots: np.ndarray, cosine: float) -> Data
         for batch in batches:
             for i in range(0, len(batch), 4096):
                 some = batch.slice(i, 4096)
-                order = np.argsort(-(matrix(some["embedding"], width) @ pivots.T), axis=1, kind="stable")[:, :nearest]
+                order = np.argsort(-(scaled(matrix(some["embedding"], width)) @ pivots.T), axis=1, kind="stable")[:, :nearest]
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(order.ravel().astype(np.int32)), nearest).cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*some.columns, lists], [*some.schema.names, "pivots"])
 
@@ -88,7 +98,7 @@ def linked_vectors(usable: DataFrame, pivots: np.ndarray, cosine: float) -> Data
             if len(table) < 2:
                 continue
             nearest_pivots = np.stack(table["pivots"].to_numpy())
-            vectors = matrix(table["embedding"], len(table["embedding"][0]))
+            vectors = scaled(matrix(table["embedding"], len(table["embedding"][0])))
             links, head = compare_list(vectors, nearest_pivots, table["pivot"][0].as_py(), table["is_left"].to_numpy(), cosine)
             found = np.flatnonzero(links)
             rows = table["row"].to_numpy()

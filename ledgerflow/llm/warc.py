@@ -203,11 +203,15 @@ def find_captures(index: CaptureIndex, urls: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["key", "file", "start", "size"])
 
     keys = urls.select(url_key(F.col("url")).alias("key")).distinct()
-    return keys.mapInArrow(route, "key string, part int").repartition("part").sortWithinPartitions("part", "key").mapInArrow(search, "key string, file string, start long, size long")
+    return keys.mapInArrow(route, "key string, part int").repartition(max(len(index.paths), 1), "part").sortWithinPartitions("part", "key").mapInArrow(search, "key string, file string, start long, size long")
 
 
-def read_records(captures: DataFrame, with_payload: bool = True) -> DataFrame:
-    """The records at ``file, start, size``, in one read for neighbours; a revisit has no payload of its own."""
+def read_records(captures: DataFrame, with_payload: bool = True, total_bytes: int = 0) -> DataFrame:
+    """The records at ``file, start, size``, in one read for neighbours; a revisit has no payload of its own.
+
+    ``total_bytes``, about what all records hold, sets the number of tasks: the places alone
+    are so small that Spark would read everything they point to in one.
+    """
 
     def page(urn: str | None) -> int | None:
         number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
@@ -256,13 +260,15 @@ def read_records(captures: DataFrame, with_payload: bool = True) -> DataFrame:
     columns = RECORD_COLUMNS + ", payload binary" * with_payload
     # Stretches of a file go to different tasks.
     stretch = (F.col("start") / (4 * READ_BYTES)).cast("long")
-    return captures.select("file", "start", "size").repartition("file", stretch).sortWithinPartitions("file", "start").mapInArrow(read, columns)
+    return captures.select("file", "start", "size").repartition(1 + total_bytes // (4 * READ_BYTES), "file", stretch).sortWithinPartitions("file", "start").mapInArrow(read, columns)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, index the archives, and read every page back through the index."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     folder = new_run_dir(spark, "archives")
-    index = write_index(write_archives(pages, folder), f"{folder}/index")
-    records = read_records(find_captures(index, pages.select("url")), with_payload=False)
+    entries = write_archives(pages, folder)
+    index = write_index(entries, f"{folder}/index")
+    total_bytes = entries.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    records = read_records(find_captures(index, pages.select("url")), with_payload=False, total_bytes=total_bytes)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

@@ -106,6 +106,13 @@ def test_pivots_are_different_vectors(spark):
     assert len(pivots) == len(np.unique(pivots, axis=0)) == vectors.MIN_PIVOTS
 
 
+def test_very_small_and_very_large_vectors(spark):
+    rows = [(1, [1e-170, 1e-170]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [1e160, 1e160]), (5, [3e160, 3e160]), (6, [5e-320, 0.0]), (7, [1e308, 1e-308])]
+    table = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.component_id, r.n_links) for r in vectors.near_duplicate_vectors(table).collect()}
+    assert found == {1: (1, 2), 4: (1, 2), 5: (1, 2), 2: (2, 2), 6: (2, 2), 7: (2, 2), 3: (3, 0)}
+
+
 @pytest.mark.parametrize("block", [7, 1024])
 def test_vectors_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", block)

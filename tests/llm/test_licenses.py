@@ -1,5 +1,6 @@
 """Licence texts are found whatever their case, punctuation, line breaks and holders."""
 
+import textwrap
 from pathlib import Path
 
 from ledgerflow.llm import licenses
@@ -30,6 +31,19 @@ def test_usual_license_files(spark):
     assert empty != kept
 
 
+def test_full_texts_whatever_their_line_breaks(spark):
+    texts, names = [], []
+    for path in sorted((Path(licenses.__file__).parent / "known_licenses").iterdir()):
+        text = path.read_text("utf-8")
+        words = " ".join(text.split())
+        texts += [text, words, *(textwrap.fill(words, width) for width in (50, 60, 77, 100))]
+        names += [path.stem] * 6
+    filled = next(t for t in texts if "[yyyy]" in t).replace("[yyyy] [name of copyright owner]", "2021 Example Holder")
+    texts += [filled, textwrap.fill(" ".join(filled.split()), 60)]
+    found = scan(spark, texts)
+    assert [found[i][0] for i in range(len(texts))] == [*names, "Apache-2.0", "Apache-2.0"]
+
+
 def test_notices_inside_other_texts(spark):
     found = scan(spark, ["Some words.\n  Released under the MIT Licence!\nMore.\nLicensed under CC BY-NC 4.0", "We were released under the MIT License."])
     assert found == {0: (None, ["CC-BY-NC-4.0", "MIT"]), 1: (None, [])}
