@@ -7,6 +7,10 @@ work in proportion to the text however common a passage is. Matches between two
 are chained in order, with costs for gaps, by a Fenwick tree of best chain ends; the
 words around each chain are then aligned, and passages of enough words are reported.
 
+A passage may consist of sentences that many other texts hold too. Neighbouring seeds are
+therefore also looked up as pairs: where a pair has fewer holders than its parts, the text
+that represents them is a further partner, and a single match with it is enough.
+
 One text cannot stand for every text that shares a seed, so equal runs of enough words
 that no such passage covers are then matched by a hash of the entire run. No equal
 passage is missed, however common its parts are elsewhere.
@@ -59,7 +63,7 @@ def window_minimums(hashes: np.ndarray, first: np.ndarray, width: int = WINDOW)
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """``seed, row_hash, at`` (byte offset) and whether it is the text's first place with that seed."""
+    """``seed, row_hash, at`` (byte offset), whether it is the text's first place with that seed, and its ``pair`` with the next one."""
 
     def find(batches):
         for batch in batches:
@@ -77,12 +81,20 @@ def seeds(docs: DataFrame) -> DataFrame:
                 seed = hashes[chosen]
                 is_first = np.zeros(len(seed), bool)
                 is_first[np.unique(mix(seed + text.astype(np.uint64)), return_index=True)[1]] = True
+                last = np.append(text[1:] != text[:-1], True)
+                pair = mix(seed + np.uint64(31) * np.append(seed[1:], np.uint64(0))[: len(seed)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(seed.view(np.int64)), rows["row_hash"].take(pa.array(text)), pa.array(words.start[word[chosen]].astype(np.int32)), pa.array(is_first)],
-                    ["seed", "row_hash", "at", "is_first"],
+                    [
+                        pa.array(seed.view(np.int64)),
+                        rows["row_hash"].take(pa.array(text)),
+                        pa.array(words.start[word[chosen]].astype(np.int32)),
+                        pa.array(is_first),
+                        pa.array(pair.view(np.int64), mask=last[: len(seed)]),
+                    ],
+                    ["seed", "row_hash", "at", "is_first", "pair"],
                 )
 
-    return docs.select("row_hash", "text").mapInArrow(find, "seed long, row_hash long, at int, is_first boolean")
+    return docs.select("row_hash", "text").mapInArrow(find, "seed long, row_hash long, at int, is_first boolean, pair long")
 
 
 def chain_matches(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int, int]]:
@@ -214,28 +226,45 @@ def shared_places(docs: DataFrame) -> DataFrame:
     first_row = F.when(F.col("is_first"), F.col("row_hash"))
     shared = found.groupBy("seed").agg(F.min("row_hash").alias("other_row"), F.max("row_hash").alias("last_row"), F.min_by("at", first_row).alias("other_at"))
     shared = shared.where("other_row != last_row").drop("last_row")
-    return found.select("seed", "row_hash", "at").join(shared, "seed").drop("seed")
+    return found.select("seed", "row_hash", "at", "pair").join(shared, "seed").drop("seed")
+
+
+def paired_places(places: DataFrame) -> DataFrame:
+    """Places of :func:`shared_places` whose pair has another representative than the seed alone."""
+    # All places of a pair have one seed, hence one representative of that seed.
+    row = F.struct("row_hash", "at")
+    pairs = places.where("pair IS NOT NULL").groupBy("pair").agg(F.min(row).alias("first"), F.max("row_hash").alias("last_row"), F.min("other_row").alias("seed_row"))
+    pairs = pairs.where("first.row_hash != last_row AND first.row_hash != seed_row")
+    return places.select("pair", "row_hash", "at").join(pairs.select("pair", F.col("first.row_hash").alias("other_row"), F.col("first.at").alias("other_at")), "pair").drop("pair")
 
 
 def chains_between(places: DataFrame) -> DataFrame:
-    """``row_hash, other_row, start, last, other_start, other_last`` of each chain of two or more matches."""
+    """``row_hash, other_row, start, last, other_start, other_last`` of each chain of two or more matches, or a paired one.
+
+    ``is_extra`` marks chains that single seeds alone would not make.
+    """
 
     def chain(batches):
         for table in sorted_groups(batches, ["row_hash", "other_row"]):
-            at, other = (table[c].to_numpy() for c in ("at", "other_at"))
-            if len(at) < 2:
+            at, other, paired = (table[c].to_numpy() for c in ("at", "other_at", "is_paired"))
+            if len(at) < 2 and not paired.any():
                 continue
-            found = [c for c in chain_matches(at, other) if c[4] > 1]
+            enough = set(zip(at[paired].tolist(), other[paired].tolist(), strict=True))
+            found = [c for c in chain_matches(at, other) if c[4] > 1 or (c[0], c[2]) in enough]
+            single = np.sort(at[~paired])
+            extra = [int(np.searchsorted(single, c[1], "right") - np.searchsorted(single, c[0])) < 2 for c in found]
             keys = [pa.array([table[c][0].as_py()] * len(found), pa.int64()) for c in ("row_hash", "other_row")]
             places = [pa.array([c[k] for c in found], pa.int32()) for k in range(4)]
-            yield pa.RecordBatch.from_arrays([*keys, *places], names)
+            yield pa.RecordBatch.from_arrays([*keys, *places, pa.array(extra, pa.bool_())], names)
 
-    names = ["row_hash", "other_row", "start", "last", "other_start", "other_last"]
+    names = ["row_hash", "other_row", "start", "last", "other_start", "other_last", "is_extra"]
+    matches = places.select("row_hash", "at", "other_row", "other_at", F.lit(False).alias("is_paired"))
     return (
-        places.where("row_hash != other_row")
+        matches.union(paired_places(places).select("row_hash", "at", "other_row", "other_at", F.lit(True)))
+        .where("row_hash != other_row")
         .repartition("row_hash", "other_row")
         .sortWithinPartitions("row_hash", "other_row")
-        .mapInArrow(chain, "row_hash long, other_row long, start int, last int, other_start int, other_last int")
+        .mapInArrow(chain, "row_hash long, other_row long, start int, last int, other_start int, other_last int, is_extra boolean")
     )
 
 
@@ -326,6 +355,15 @@ def equal_passages(docs: DataFrame, places: DataFrame, passages: DataFrame, min_
     return found.join(ids, "row_hash").join(other_ids, "other_row").withColumn("n_equal", F.col("n_words")).select(passages.columns)
 
 
+def without_covered_extras(passages: DataFrame) -> DataFrame:
+    """Passages without those of extra partners that lie inside another passage of the same text."""
+    extras, usual = passages.where("is_extra"), passages.where("NOT is_extra")
+    spans = usual.join(extras.select("row_hash").distinct(), "row_hash", "left_semi").groupBy("row_hash").agg(F.collect_set(F.struct("start_byte", "end_byte")).alias("spans"))
+    covered = F.exists("spans", lambda s: (s["start_byte"] <= F.col("start_byte")) & (s["end_byte"] >= F.col("end_byte")))
+    kept = extras.join(spans, "row_hash", "left").where(~F.coalesce(covered, F.lit(False)))
+    return usual.union(kept.select(usual.columns)).drop("is_extra")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``min_words`` or more that a text shares with the one that represents them.
 
@@ -342,11 +380,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def reach(row: str, start: str, last: str, side: bool) -> DataFrame:
         begin = F.greatest(F.col(start) - MARGIN_BYTES, F.lit(0))
-        return chains.select(F.col(row).alias("row_hash"), "chain", F.lit(side).alias("is_other"), begin.alias("begin"), F.col(start).alias("match"), (F.col(last) + MARGIN_BYTES - begin).alias("size"))
+        return chains.select(F.col(row).alias("row_hash"), "chain", "is_extra", F.lit(side).alias("is_other"), begin.alias("begin"), F.col(start).alias("match"), (F.col(last) + MARGIN_BYTES - begin).alias("size"))
 
     wanted = reach("row_hash", "start", "last", False).union(reach("other_row", "other_start", "other_last", True))
     piece = F.substring(F.col("text").cast("binary"), F.col("begin") + 1, F.col("size"))
-    slices = keyed.join(wanted, "row_hash").select("chain", "is_other", "doc_id", *ROW_KEY, "begin", "match", piece.alias("piece"))
+    slices = keyed.join(wanted, "row_hash").select("chain", "is_extra", "is_other", "doc_id", *ROW_KEY, "begin", "match", piece.alias("piece"))
 
     def compare(batches):
         for table in sorted_groups(batches, ["chain"]):
@@ -366,18 +404,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     "other_end_byte": other["begin"] + int(b_end[f - 1]),
                     "n_words": e - s,
                     "n_equal": n,
+                    "is_extra": mine["is_extra"],
                 }
                 for s, e, t, f, n in align(a, b, anchor, min_words)
             ]
             if found:
                 kind = table.schema.field("doc_id").type
-                types = {"doc_id": kind, "other_doc_id": kind, "row_hash": pa.int64()}
+                types = {"doc_id": kind, "other_doc_id": kind, "row_hash": pa.int64(), "is_extra": pa.bool_()}
                 yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], types.get(k, pa.int32())) for k in found[0]], list(found[0]))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, row_hash long, row_bytes int, start_byte int, end_byte int, other_doc_id {kind}, other_start_byte int, other_end_byte int, n_words int, n_equal int"
+    columns = f"doc_id {kind}, row_hash long, row_bytes int, start_byte int, end_byte int, other_doc_id {kind}, other_start_byte int, other_end_byte int, n_words int, n_equal int, is_extra boolean"
     found = slices.repartition("chain").sortWithinPartitions("chain").mapInArrow(compare, columns)
-    found = written(found.dropDuplicates([*ROW_KEY, "start_byte", "end_byte", "other_doc_id"]), "aligned-passages")
+    found = without_covered_extras(written(found.dropDuplicates([*ROW_KEY, "start_byte", "end_byte", "other_doc_id"]), "aligned-passages"))
     return found.union(equal_passages(keyed, places, found, min_words))
 
 

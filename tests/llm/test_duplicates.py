@@ -93,6 +93,20 @@ def test_equal_passages_of_common_sentences_are_found(spark, make_text):
     assert sum(shared in t for t in left.values()) == 1 and all(left[i] == texts[i] for i in range(60))
 
 
+def test_changed_passages_of_common_sentences_are_found(spark, make_text):
+    """Pairs of texts share 60 words but one; each of the three sentences in them stands in many other texts."""
+    rows, pairs = [], 30
+    for p in range(pairs):
+        sentences = [make_text(10_000 + 3 * p + k, 20) for k in range(3)]
+        passage = " ".join(sentences).split()
+        changed = [*passage[: 7 + p], "otherword", *passage[8 + p :]]
+        rows += [(1000 * p, f"{make_text(20_000 + p, 80)} {' '.join(passage)} {make_text(30_000 + p, 80)}"), (1000 * p + 1, f"{make_text(40_000 + p, 80)} {' '.join(changed)} {make_text(50_000 + p, 80)}")]
+        rows += [(1000 * p + 10 + i, f"{make_text(60_000 + 100 * p + i, 40)} {sentences[i % 3]} {make_text(70_000 + 100 * p + i, 40)}") for i in range(60)]
+    found = {frozenset((r.doc_id, r.other_doc_id)) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= {frozenset((1000 * p, 1000 * p + 1)) for p in range(pairs)}
+    assert len(found) >= 0.9 * pairs
+
+
 def test_passages_of_odd_documents(odd_documents, no_documents):
     cut = cut_repeated_passages(odd_documents)
     assert cut.columns == odd_documents.columns and cut.count() == odd_documents.count()
