@@ -19,11 +19,14 @@ passage is missed, however common its parts are elsewhere.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerflow.llm.staging import ROW_KEY, put_back, set_aside, sorted_groups, with_row_key, written
 from ledgerflow.llm.words import mix, split_words, text_slices
@@ -36,6 +39,7 @@ GAP_COST = 0.05
 SEED_GAIN = 60.0
 MISMATCH_COST = 3
 ALIGN_WORDS = 3
+CHAINS_AT_ONCE = 64
 
 
 def window_minimums(hashes: np.ndarray, first: np.ndarray, width: int = WINDOW) -> np.ndarray:
@@ -213,11 +217,13 @@ def _longest_rise(values: np.ndarray) -> np.ndarray:
     return np.array(out[::-1])
 
 
-def slice_words(piece: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and byte places of words in a slice that may begin or end inside a character."""
-    lead = next((k for k in range(min(4, len(piece))) if piece[k] & 0xC0 != 0x80), 0)
-    words = split_words(pa.array([piece[lead:].decode("utf-8", "ignore")]))
-    return words.hash, words.start + lead, words.end + lead
+def slice_words(pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes and byte places of words in each slice, which may begin or end inside a character."""
+    leads = [next((k for k in range(min(4, len(piece))) if piece[k] & 0xC0 != 0x80), 0) for piece in pieces]
+    # One call for all slices: each is far too short to be worth a call of its own.
+    words = split_words(pa.array([piece[lead:].decode("utf-8", "ignore") for piece, lead in zip(pieces, leads, strict=True)], pa.string()))
+    for lead, i, j in zip(leads, words.first[:-1], words.first[1:], strict=True):
+        yield words.hash[i:j], words.start[i:j] + lead, words.end[i:j] + lead
 
 
 def shared_places(docs: DataFrame) -> DataFrame:
@@ -386,13 +392,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     piece = F.substring(F.col("text").cast("binary"), F.col("begin") + 1, F.col("size"))
     slices = keyed.join(wanted, "row_hash").select("chain", "is_extra", "is_other", "doc_id", *ROW_KEY, "begin", "match", piece.alias("piece"))
 
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+
     def compare(batches):
-        for table in sorted_groups(batches, ["chain"]):
-            sides = {r["is_other"]: r for r in table.to_pylist()}  # rows equal in id and text are one
-            if len(sides) < 2:
-                continue
-            mine, other = sides[False], sides[True]
-            (a, a_start, a_end), (b, b_start, b_end) = slice_words(mine["piece"]), slice_words(other["piece"])
+        # Rows equal in id and text are one.
+        chains = ({r["is_other"]: r for r in table.to_pylist()} for table in sorted_groups(batches, ["chain"]))
+        whole = ((sides[False], sides[True]) for sides in chains if len(sides) == 2)
+        while some := list(islice(whole, CHAINS_AT_ONCE)):
+            yield from compare_some(some)
+
+    def compare_some(chains):
+        rows = []
+        words = slice_words([side["piece"] for sides in chains for side in sides])
+        for (mine, other), (a, a_start, a_end), (b, b_start, b_end) in zip(chains, words, words, strict=True):
             anchor = tuple(int(np.searchsorted(x, r["match"] - r["begin"])) for x, r in ((a_start, mine), (b_start, other)))
             found = [
                 {
@@ -408,10 +420,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 }
                 for s, e, t, f, n in align(a, b, anchor, min_words)
             ]
-            if found:
-                kind = table.schema.field("doc_id").type
-                types = {"doc_id": kind, "other_doc_id": kind, "row_hash": pa.int64(), "is_extra": pa.bool_()}
-                yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], types.get(k, pa.int32())) for k in found[0]], list(found[0]))
+            rows += found
+        if rows:
+            types = {"doc_id": id_type, "other_doc_id": id_type, "row_hash": pa.int64(), "is_extra": pa.bool_()}
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], types.get(k, pa.int32())) for k in rows[0]], list(rows[0]))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, row_hash long, row_bytes int, start_byte int, end_byte int, other_doc_id {kind}, other_start_byte int, other_end_byte int, n_words int, n_equal int, is_extra boolean"
