@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import packing, search, toxicity, warc
@@ -87,6 +89,26 @@ def test_search_equals_scoring_everything(spark, make_text, odd_documents, no_do
     assert search.best_matches(no_documents, no_documents).count() == 0
 
 
+def test_search_in_many_shards_equals_search_in_one(spark, make_text, monkeypatch):
+    docs = spark.createDataFrame([(i, make_text(i % 50, 30 + i)) for i in range(200)], "doc_id long, text string").coalesce(1)
+    queries = docs.where("doc_id % 20 = 0")
+    want = search.best_matches(docs, queries).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(search, "SHARD_DOCS", 16)
+    monkeypatch.setattr(search, "text_slices", lambda batch, column: (batch.slice(i, 16) for i in range(0, len(batch), 16)))
+    assert len(want) == 100 and search.best_matches(docs, queries).orderBy("query_id", "rank").collect() == want
+
+
+def test_later_shards_only_return_matches_that_reach_the_floor(make_text):
+    doc, term, count, lengths = search.term_counts(pa.array([make_text(i % 9, 40 + i) for i in range(60)]))
+    index = search.ShardIndex(doc, term, count, lengths, lengths.mean(), np.arange(60))
+    asked = term[doc == 5]
+    row, idf = np.zeros(len(asked), np.int64), np.ones(len(asked))
+    _, found, score = index.top(row, asked, idf, np.zeros(1), 10)
+    assert len(found) == 10 and score[3] > score[4]
+    _, again, _ = index.top(row, asked, idf, score[3:4], 10)
+    assert again.tolist() == found[:4].tolist()
+
+
 def test_toxicity_is_learnt_from_labels(spark, make_text, odd_documents, no_documents):
     # Invented insults stand for real ones.
     texts = [make_text(i, 60) + (" you grumbol snarfik" if i % 4 == 0 else " you friend") for i in range(600)]
