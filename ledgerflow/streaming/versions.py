@@ -30,7 +30,7 @@ from ledgerflow.sources.stream import read_message_stream
 from ledgerflow.streaming.ingest import stamp_processing_time
 
 POINTER = "current.json"
-FILE_BYTES = 512 << 20
+FILE_BYTES = 128 << 20
 
 
 class TableChangedError(RuntimeError):
